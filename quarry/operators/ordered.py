@@ -52,19 +52,19 @@ def with_index(df: DataFrame, order_by, index_col: str = "idx",
               .sortWithinPartitions(*order)
               .withColumn(_BUCKET, F.spark_partition_id())
               .withColumn("_q_mid", F.monotonically_increasing_id()))
-    counts = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_q_n"))
+    counts = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_q_cnt"))
     w = Window.orderBy(_BUCKET)
     offsets = counts.select(
         _BUCKET,
-        (F.sum("_q_n").over(w) - F.col("_q_n")).alias("_q_off"),
-        F.sum("_q_n").over(Window.partitionBy()).alias("_q_total"),
+        (F.sum("_q_cnt").over(w) - F.col("_q_cnt")).alias("_q_off"),
+        F.sum("_q_cnt").over(Window.partitionBy()).alias("_q_total"),
     )
     out = ranged.join(F.broadcast(offsets), _BUCKET)
     local_pos = F.col("_q_mid") - F.shiftleft(F.col(_BUCKET).cast("long"), 33)
     out = out.withColumn(index_col, (F.col("_q_off") + local_pos).cast("long"))
     if total_col:
         out = out.withColumn(total_col, F.col("_q_total").cast("long"))
-    return out.drop(_BUCKET, "_q_mid", "_q_off", "_q_total", "_q_n")
+    return out.drop(_BUCKET, "_q_mid", "_q_off", "_q_total", "_q_cnt")
 
 
 def running_sums(df: DataFrame, order_by, sums: dict[str, Column],
