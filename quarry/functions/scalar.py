@@ -7,6 +7,7 @@ because ANSI mode raises on bad input where a NULL is wanted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -32,6 +33,33 @@ def uniform_hash(seed: int, *keys: str | Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
+def poisson_thresholds(mean: float, tail: float = 1e-15) -> tuple[list[tuple[float, int]], int]:
+    """Cumulative Poisson(``mean``) probabilities as (bound, k) cut points.
+
+    A uniform value below the first bound maps to 0, below the next to 1, and
+    so on; values past the last bound map to the returned top count.
+    """
+    cuts = []
+    p = math.exp(-mean)
+    acc = p
+    k = 0
+    while acc < 1.0 - tail and k < 1000:
+        cuts.append((acc, k))
+        k += 1
+        p = p * mean / k
+        acc += p
+    return cuts, k
+
+
+def poisson_count(u: Column, mean: float) -> Column:
+    """Inverse CDF of Poisson(``mean``) at the uniform value ``u``."""
+    cuts, top = poisson_thresholds(mean)
+    expr = F.lit(top)
+    for bound, value in reversed(cuts):
+        expr = F.when(u < F.lit(bound), F.lit(value)).otherwise(expr)
+    return expr
+
+
 # ---------------------------------------------------------------- text
 
 def split_lines(text: str | Column) -> Column:

@@ -8,13 +8,12 @@ checks the row count before it hints.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.scalar import split_spaces, uniform_hash
+from quarry.functions.scalar import poisson_count, split_spaces, uniform_hash
 
 
 def _cols(cols) -> list[Column]:
@@ -129,23 +128,6 @@ def sample_rows(df: DataFrame, fraction: float, seed: int = 123,
     return df.where(uniform_hash(seed, *key) < F.lit(float(fraction)))
 
 
-def poisson_count(u: Column, mean: float) -> Column:
-    """Inverse CDF of Poisson(``mean``) evaluated at the uniform value ``u``."""
-    cut = []
-    p = math.exp(-mean)
-    acc = p
-    k = 0
-    while acc < 1.0 - 1e-15 and k < 1000:
-        cut.append((acc, k))
-        k += 1
-        p = p * mean / k
-        acc += p
-    expr = F.lit(k)
-    for bound, value in reversed(cut):
-        expr = F.when(u < F.lit(bound), F.lit(value)).otherwise(expr)
-    return expr
-
-
 def sample_with_replacement(df: DataFrame, fraction: float = 0.1, seed: int = 0,
                             key: Sequence[str | Column] | None = None) -> DataFrame:
     """Each row repeats Poisson(``fraction``) times.
