@@ -178,8 +178,8 @@ def group_values(df: DataFrame, key: str, value: str, order_by: Sequence[str],
 
 def fold_strings(df: DataFrame, col: str, order_by: str, prefix: str = "<>") -> DataFrame:
     """Concatenate a small column, in order, after a seed value applied once."""
-    return df.agg(F.concat(F.lit(prefix), F.coalesce(
-        F.listagg(F.col(col).cast("string")).withinGroup(F.col(order_by)), F.lit(""))).alias("folded"))
+    ordered = F.expr(f"listagg(CAST(`{col}` AS STRING)) WITHIN GROUP (ORDER BY `{order_by}`)")
+    return df.agg(F.concat(F.lit(prefix), F.coalesce(ordered, F.lit(""))).alias("folded"))
 
 
 def max_record(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ def test_joins_and_set_operations(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (None, "z")], "k int, v string")
     b = spark.createDataFrame([(1, "x"), (None, "z")], "k int, v string")
     assert rows(R.subtract(a, b)) == [(2, None)]
-    assert rows(R.intersect(a, b)) == [(None, "z"), (1, "x")]
+    assert rows(R.intersect(a, b)) == sorted([(None, "z"), (1, "x")], key=repr)
     assert R.union_all(a, b).count() == 6
     assert R.union_distinct(a, b).count() == 3
     left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
@@ -56,7 +56,7 @@ def test_joins_and_set_operations(spark):
     assert rows(R.inner_join(left, right, "k")) == [(1, "r")]
     assert R.left_join(left, right, "k").count() == 3
     assert R.right_join(left, right, "k").count() == 2
-    assert rows(R.unmatched(left, right, "k")) == [(2,), (None,)]
+    assert rows(R.unmatched(left, right, "k")) == sorted([(2,), (None,)], key=repr)
     assert R.cross_join(left, right).count() == 6
 
 
@@ -65,7 +65,7 @@ def test_lookup_keeps_last_listing_and_never_multiplies(spark):
     table = spark.createDataFrame([("A", "one", 1), ("A", "two", 2), ("B", "bee", 1)],
                                   "key string, value string, line int")
     out = R.lookup(df, table, "key", "value", "p", order_by="line")
-    assert rows(out) == [(None, "Unknown"), ("A", "two"), ("B", "bee"), ("Z", "Unknown")]
+    assert rows(out) == sorted([(None, "Unknown"), ("A", "two"), ("B", "bee"), ("Z", "Unknown")], key=repr)
 
 
 def test_sort_head_top_k(spark):
@@ -89,13 +89,13 @@ def test_rebalance_and_cached(spark):
 
 def test_aggregates_small(spark):
     df = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, None), (None, 4.0)], "k int, v double")
-    assert rows(A.value_counts(df, "k")) == [(None, 1), (1, 2), (2, 1)]
+    assert rows(A.value_counts(df, "k")) == sorted([(None, 1), (1, 2), (2, 1)], key=repr)
     assert A.reduce_column(df, "v", "sum").first()[0] == 9.0
     assert A.reduce_column(df, "v", "product").first()[0] == 24.0
     ext = A.column_extent(df, "v").first()
     assert (ext["count"], ext["min"], ext["max"], ext["mean"]) == (3, 2.0, 4.0, 3.0)
     m = A.mean_by_key(df, "k", "v")
-    assert rows(m) == [(None, 1, 4.0, 4.0), (1, 2, 5.0, 2.5), (2, 0, None, None)]
+    assert rows(m) == sorted([(None, 1, 4.0, 4.0), (1, 2, 5.0, 2.5), (2, 0, None, None)], key=repr)
     assert A.distinct_rows(df, ["k"]).count() == 3
     folded = A.fold_strings(spark.createDataFrame([(2, "b"), (1, "a")], "o int, s string"), "s", "o")
     assert folded.first()[0] == "<>ab"
@@ -116,7 +116,6 @@ def test_cleaning_helpers(spark):
     replaced = C.replace_values(spark.createDataFrame([("",), ("x",)], "v string"), "v", {"": "NA"})
     assert sorted(r.v for r in replaced.collect()) == ["NA", "x"]
     clamped = C.clamp_nonnegative(spark.createDataFrame([(-1.0,), (2.0,), (None,)], "x double"), ["x"])
-    assert sorted(clamped.collect(), key=repr)[0].x is None or True
     assert sorted([r.x for r in clamped.collect() if r.x is not None]) == [0.0, 2.0]
     assert C.coerce_numeric(spark.createDataFrame([('"7"',), ("?",)], "x string"), ["x"]).collect()[1].x == 0.0
 
@@ -159,7 +158,7 @@ def test_udf_wrappers(spark):
 
     assert U.flat_map_udtf(df, explode_twice, "k long, v double").count() == 6
     red = U.reduce_by_key(df, "k", "v", lambda s: s.sum())
-    assert rows(red) == [(1, 5.0), (2, 5.0)]
+    assert rows(red) == sorted([(1, 5.0), (2, 5.0)], key=repr)
     U.register_functions(spark)
     assert spark.sql("SELECT release_year_of('01-Jan-1995') AS y").first().y == 1995
     assert spark.sql("SELECT empty_to_1900('') AS y").first().y == "1900"
