@@ -88,13 +88,14 @@ def _distances(spark, links: DataFrame, start: Column, frm: str, to: str,
     for depth in range(1, max_hops + 1):
         nxt = (frontier.join(links, frontier["v"] == links[frm])
                .select(F.col(to).alias("v")).distinct()
-               .join(seen.select("v"), "v", "left_anti"))
-        nxt = nxt.checkpoint()
-        if nxt.limit(1).count() == 0:
+               .join(seen.select("v"), "v", "left_anti")).checkpoint()
+        hit = F.count_if(goal) if goal is not None else F.lit(0)
+        found = nxt.agg(F.count(F.lit(1)).alias("n"), hit.alias("hit")).first()
+        if found["n"] == 0:
             break
-        seen = seen.union(nxt.withColumn("dist", F.lit(depth))).checkpoint()
+        seen = seen.union(nxt.withColumn("dist", F.lit(depth)))
         frontier = nxt
-        if goal is not None and nxt.where(goal).limit(1).count() > 0:
+        if found["hit"]:
             reached = depth
             break
     return seen, reached
@@ -126,12 +127,16 @@ def bfs(graph: Graph, from_id: str, to_id: str, max_hops: int = 1) -> DataFrame:
                         F.col("v") == to_id)
     if k is None:
         return spark.createDataFrame([], schema)
-    back, _ = _distances(spark, links, F.col("v") == to_id, "dst", "src", k, None)
-    f = fwd.select(F.col("v").alias("src"), F.col("dist").alias("df"))
-    b = back.select(F.col("v").alias("dst"), F.col("dist").alias("db"))
-    useful = (links.join(f, "src").join(b, "dst")
-              .where(F.col("df") + 1 + F.col("db") == k)
-              .select("src", "dst", "trips", "df")).checkpoint()
+    if k == 1:
+        useful = links.where((F.col("src") == from_id) & (F.col("dst") == to_id)).withColumn(
+            "df", F.lit(0))
+    else:
+        back, _ = _distances(spark, links, F.col("v") == to_id, "dst", "src", k, None)
+        f = fwd.select(F.col("v").alias("src"), F.col("dist").alias("df"))
+        b = back.select(F.col("v").alias("dst"), F.col("dist").alias("db"))
+        useful = (links.join(f, "src").join(b, "dst")
+                  .where(F.col("df") + 1 + F.col("db") == k)
+                  .select("src", "dst", "trips", "df")).checkpoint()
     paths = (useful.where(F.col("df") == 0)
              .select(F.concat_ws(">", F.col("src"), F.col("dst")).alias("path"),
                      F.col("dst").alias("last"), F.col("trips")))

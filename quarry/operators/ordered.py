@@ -48,11 +48,11 @@ def with_index(df: DataFrame, order_by, index_col: str = "idx",
     """
     order = _cols(order_by)
     n = _bucket_count(df, buckets)
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn(_BUCKET, F.spark_partition_id())
+    bucketed = df.repartitionByRange(n, *order).withColumn(_BUCKET, F.spark_partition_id())
+    # Both branches start from the same range exchange, which Spark reuses.
+    ranged = (bucketed.sortWithinPartitions(*order)
               .withColumn("_q_mid", F.monotonically_increasing_id()))
-    counts = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_q_cnt"))
+    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_q_cnt"))
     w = Window.orderBy(_BUCKET)
     offsets = counts.select(
         _BUCKET,
