@@ -57,3 +57,12 @@ def map_lookups(col, key: str, default, out_col: str) -> list[Column]:
 def map_merge(a, b) -> Column:
     """Merge two maps; on a shared key the right side wins (map_concat would throw)."""
     return F.map_zip_with(_c(a), _c(b), lambda k, x, y: F.coalesce(y, x))
+
+
+def map_operations(a, b, key: str, default) -> list[Column]:
+    """Keys and values of map ``a``, a defaulted lookup of ``key``, and ``a`` merged with
+    ``b`` where ``b`` wins on shared keys."""
+    m = _c(a)
+    return [F.array_sort(F.map_keys(m)).alias("keys"), F.map_values(m).alias("values"),
+            F.coalesce(F.try_element_at(m, F.lit(key)), F.lit(default)).alias("lookup"),
+            map_merge(a, b).alias("merged")]

@@ -141,6 +141,21 @@ def tree_model(train: DataFrame, features: str = "features", label: str = "label
     return model, back
 
 
+def decision_tree(train: DataFrame, features: str = "features", label: str = "label",
+                  max_depth: int = 5, max_bins: int = 32, impurity: str = "gini"):
+    return tree_model(train, features, label, "tree", max_depth, max_bins, impurity)
+
+
+def random_forest(train: DataFrame, features: str = "features", label: str = "label",
+                  trees: int = 20, max_depth: int = 5, max_bins: int = 32):
+    return tree_model(train, features, label, "forest", max_depth, max_bins, trees=trees)
+
+
+def boosted_trees(train: DataFrame, features: str = "features", label: str = "label",
+                  max_iter: int = 10):
+    return tree_model(train, features, label, "boosted", max_iter=max_iter)
+
+
 def tree_scores(fitted, df: DataFrame, features: str) -> DataFrame:
     """Predictions on the original label scale, and the probability of label 1.0 as the score."""
     model, back = fitted

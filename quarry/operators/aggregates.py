@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.scalar import split_spaces
+from quarry.functions.scalar import postcode_prefix, release_year, split_spaces, years_since
 
 
 def _c(col: str | Column) -> Column:
@@ -245,3 +245,47 @@ def count_histogram(counts: DataFrame, count_col: str, width: int = 10,
             .select((F.col("_q_b") * width).alias("bin_start"),
                     (F.col("_q_b") * width + width).alias("bin_end"),
                     F.coalesce(F.col(out_col), F.lit(0)).alias(out_col)))
+
+
+def word_stats(df: DataFrame, col: str, min_length: int = 3) -> DataFrame:
+    """Each occurrence of a token of at least ``min_length`` characters with its total count.
+
+    Counts are partial aggregates; the per-occurrence rows are generated from
+    the counts in bounded chunks instead of joining every occurrence back.
+    """
+    from quarry.operators.relational import replicate_rows
+    counts = word_count(df, col, "word", "occurrences")
+    kept = counts.where(F.char_length("word") >= min_length).select(
+        "word", F.char_length("word").alias("length"), "occurrences")
+    return replicate_rows(kept, "occurrences")
+
+
+def activity_per_user(df: DataFrame, user: str, width: int | None = None,
+                      count_col: str = "ratings") -> DataFrame:
+    """Rows per user, or with ``width`` the distribution of that count in bins."""
+    per_user = value_counts(df, user, count_col)
+    return per_user if width is None else count_histogram(per_user, count_col, width, "users")
+
+
+def release_year_counts(df: DataFrame, date_col: str, as_of: int | None = None,
+                        sentinel: int = 1900) -> DataFrame:
+    """Items per release year (unreadable dates under ``sentinel``), or with ``as_of``
+    items per age with unreadable dates excluded."""
+    years = df.withColumn("release_year", release_year(date_col, sentinel))
+    if as_of is None:
+        return value_counts(years, "release_year", "movies")
+    aged = years.where(F.col("release_year") != sentinel).withColumn(
+        "age", years_since("release_year", as_of))
+    return value_counts(aged, "age", "movies")
+
+
+def count_by_region(df: DataFrame, postcode: str, regions: DataFrame, prefix_col: str = "prefix",
+                    region_col: str = "region", order_by: str = "line_no",
+                    default: str = "Unknown") -> DataFrame:
+    """Rows per region by postcode prefix; empty postcodes dropped, unlisted ones ``default``."""
+    from quarry.operators.relational import lookup
+    with_prefix = df.withColumn("_q_prefix", postcode_prefix(postcode)).where(
+        F.col("_q_prefix").isNotNull())
+    named = lookup(with_prefix, regions, prefix_col, region_col, "_q_prefix", default, order_by,
+                   out_col="region", max_rows=100_000)
+    return named.groupBy("region").agg(F.count(F.lit(1)).alias("sites"))

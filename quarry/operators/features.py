@@ -229,7 +229,12 @@ def to_vector(col: str | Column) -> Column:
     return array_to_vector(_c(col))
 
 
-__all__ = ["index_values", "index_by_frequency", "one_hot", "indicator_columns",
+# Names used elsewhere for the same operations.
+index_labels = index_by_frequency
+hashing_tf = hashed_counts
+synonyms = nearest
+
+__all__ = ["index_labels", "hashing_tf", "synonyms", "index_values", "index_by_frequency", "one_hot", "indicator_columns",
            "assemble_features", "array_dims", "array_column_stats", "vector_stats", "standardize",
            "normalize", "dot", "nearest", "term_vectors", "hashed_counts", "tf_idf",
            "word_vectors", "random_split", "to_vector", "uniform_hash"]

@@ -154,6 +154,37 @@ def take_sample(df: DataFrame, n: int, key: Sequence[str], seed: int = 0) -> Dat
     return df.orderBy(u, *_cols(key)).limit(n)
 
 
+def replicate_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
+    """Repeat each row ``count_col`` times, in chunks of at most ``chunk`` rows.
+
+    A row with a huge count first becomes ceil(count / chunk) chunk rows,
+    which are hash-spread over tasks; each task then expands only its chunks,
+    so no single task generates a hot row's copies.
+    """
+    cols = df.columns
+    n = F.col(count_col)
+    chunks = df.where(n > 0).withColumn("_q_chunk", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_q_chunk") * chunk)
+    spread = chunks.withColumn("_q_size", size).repartition("_q_chunk", *cols)
+    return (spread.withColumn("_q_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_q_size"))))
+            .select(*cols))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least ``min_partitions`` tasks (default: the cluster's
+    parallelism) when the input has fewer partitions.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    small file with one row group would otherwise put CPU-heavy per-row work
+    (text splitting, tokenising) in a single task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def rebalance(df: DataFrame, n: int, keys: Sequence[str] | None = None) -> DataFrame:
     """Change the partition count (by key when given); content is unchanged."""
     if keys:
@@ -307,6 +338,12 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
     return union_all(*dfs).distinct()
 
 
+def merge_logs(a: DataFrame, b: DataFrame, col: str = "value", starts_with: str = "host",
+               contains: str = "bytes") -> DataFrame:
+    """Bag union of two line sets with header lines removed wherever they occur."""
+    return drop_header(union_all(a.select(col), b.select(col)), col, starts_with, contains)
+
+
 def intersect(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows present in both (NULL matches NULL)."""
     return a.intersect(b)

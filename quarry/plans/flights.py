@@ -160,6 +160,19 @@ def trips_with_origin_state(spark: SparkSession, root: str) -> DataFrame:
     return flights.join(a, flights["origin"] == a["_q_iata"]).select("origin", "date", "state")
 
 
+def delay_by_departure_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, delayed trips and mean delay per hour of the scheduled departure.
+
+    Departures whose packed time is no valid 2014 minute fall under a NULL hour.
+    """
+    flights, airports = load(spark, root)
+    edges = enrich_trips(flights, airports)
+    return edges.groupBy(F.hour("localdate").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("delay") > 0).alias("delayed"),
+        F.avg("delay").alias("mean_delay"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 TRIPS_SQL = """
@@ -253,3 +266,10 @@ AIRPORTS_IN_COUNTRY_LINES_SQL = f"""
 TRIPS_WITH_ORIGIN_STATE_SQL = """
     SELECT f.origin, f.date, a.state FROM flight_delays f JOIN airport_codes a ON a.iata = f.origin
 """
+
+DELAY_BY_DEPARTURE_HOUR_SQL = f"""
+    WITH trips AS ({TRIPS_SQL})
+    SELECT hour(localdate) AS hour, CAST(count(*) AS BIGINT) AS trips,
+           CAST(count(*) FILTER (WHERE delay > 0) AS BIGINT) AS delayed, avg(delay) AS mean_delay
+    FROM trips GROUP BY 1
+"""

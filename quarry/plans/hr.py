@@ -8,6 +8,7 @@ and land it in a target folder, the way a relational export would.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import aggregates as A
 from quarry.operators import relational as R
@@ -84,6 +85,14 @@ def employee_cells(spark: SparkSession, root: str, family: str = "personal") ->
     return D.to_cells(read_table(spark, root, "employees"), "emp_no", family)
 
 
+def department_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct employees whose current assignment (open-ended period) is in each department."""
+    history = read_table(spark, root, "dept_history")
+    current = R.current_assignment(history, "emp_no", "from_date", "to_date").where(
+        F.col("to_date") == F.lit("9999-01-01").cast("date"))
+    return current.groupBy("dept_no").agg(F.countDistinct("emp_no").alias("employees"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 CURRENT_DEPARTMENT_SQL = """
@@ -132,3 +141,8 @@ EMPLOYEE_CELLS_SQL = """
         UNION ALL SELECT emp_no, 'hire_date', CAST(hire_date AS VARCHAR) FROM employees
     ) WHERE value IS NOT NULL
 """
+
+DEPARTMENT_HEADCOUNT_SQL = f"""
+    SELECT dept_no, CAST(count(DISTINCT emp_no) AS BIGINT) AS employees
+    FROM ({CURRENT_DEPARTMENT_SQL}) WHERE to_date = DATE '9999-01-01' GROUP BY dept_no
+"""

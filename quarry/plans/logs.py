@@ -146,6 +146,19 @@ def log_file_inventory(spark: SparkSession, root: str, tail: int = TAIL_LINES) -
     return file_inventory(_logs(spark, root), tail)
 
 
+def log_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, distinct hosts and bytes served per hour of the request time.
+
+    Lines whose time does not parse fall under a NULL hour; missing byte
+    counts ('-') add nothing to the total.
+    """
+    fields = parse_fields(_logs(spark, root))
+    return fields.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.countDistinct("host").alias("hosts"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _A = f"file_name LIKE '%\\_{FIRST_DAY}.tsv' ESCAPE '\\'"
@@ -204,3 +217,9 @@ LOG_FILE_INVENTORY_SQL = f"""
     FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no DESC) AS r FROM server_logs)
     GROUP BY file_name
 """
+
+LOG_HOURLY_TRAFFIC_SQL = f"""
+    SELECT date_trunc('hour', event_time) AS hour, CAST(count(*) AS BIGINT) AS requests,
+           CAST(count(DISTINCT host) AS BIGINT) AS hosts, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+    FROM ({LOG_FIELDS_PARSE_SQL}) GROUP BY 1
+"""

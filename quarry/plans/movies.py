@@ -203,6 +203,23 @@ def ratings_bernoulli_sample(spark: SparkSession, root: str, fraction: float = S
     return R.sample_rows(rows, fraction, seed, key=["_q_file", "_q_row"]).select(*RATING_COLUMNS)
 
 
+def ratings_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Rating events and mean rating per genre flag (0-based position in the flag list).
+
+    Ratings are first counted per movie (a partial aggregate, so popular films
+    cost one row per task); only those per-movie totals meet the catalogue's
+    exploded genre flags.  Ratings of films missing from the catalogue drop out.
+    """
+    per_movie = _ratings(spark, root).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("_q_n"), F.sum("rating").alias("_q_sum"))
+    genres = _titles(spark, root).select(
+        "movie_id", F.posexplode("genre_flags").alias("genre", "flag")).where(F.col("flag") == 1)
+    joined = per_movie.join(genres, "movie_id")
+    return joined.groupBy(F.col("genre").cast("int").alias("genre")).agg(
+        F.sum("_q_n").cast("long").alias("ratings"),
+        (F.sum("_q_sum") / F.sum("_q_n")).alias("mean_rating"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _YEAR_SQL = ("coalesce(CASE WHEN length(release_date) >= 4 AND regexp_full_match(right(release_date, 4), "
@@ -362,3 +379,10 @@ USER_RATING_LISTS_SQL = """
     SELECT user_id, list(movie_id ORDER BY epoch_s NULLS FIRST, movie_id, rating) AS movie_ids
     FROM movie_ratings GROUP BY user_id
 """
+
+RATINGS_PER_GENRE_SQL = """
+    WITH g AS (SELECT movie_id, CAST(generate_subscripts(genre_flags, 1) - 1 AS INTEGER) AS genre,
+                      unnest(genre_flags) AS flag FROM movie_titles)
+    SELECT g.genre, CAST(count(*) AS BIGINT) AS ratings, avg(r.rating) AS mean_rating
+    FROM movie_ratings r JOIN g ON g.movie_id = r.movie_id AND g.flag = 1 GROUP BY g.genre
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import coerce_double
 from quarry.models import classifiers as M
 from quarry.models import metrics as V
+from quarry.models import tuning as T
 from quarry.operators import cleaning as C
 from quarry.operators import features as E
 from quarry.session import scratch_path
@@ -223,69 +224,21 @@ def page_classifier(spark: SparkSession, root: str, algorithm: str = DEFAULT_ALG
 def page_logistic_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Validation RMSE of logistic regression over a 20-setting grid; the best is flagged."""
     train, valid = _split(_clean(spark, root), 0.8, TUNING_SEED)
-    train = M.with_vector(train, "features").persist()
-    valid = M.with_vector(valid, "features").persist()
-    rows = []
-    try:
-        for reg in (0.1, 0.01):
-            for intercept in (True, False):
-                for en in (0.0, 0.25, 0.5, 0.75, 1.0):
-                    model = M.LogisticRegression(featuresCol=M.VEC, labelCol="label", regParam=reg,
-                                                 fitIntercept=intercept, elasticNetParam=en).fit(train)
-                    err = model.transform(valid).agg(
-                        F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
-                    rows.append((reg, intercept, en, float(err)))
-    finally:
-        train.unpersist()
-        valid.unpersist()
-    best = min(range(len(rows)), key=lambda i: (rows[i][3], i))
-    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
-                                 "reg_param double, fit_intercept boolean, elastic_net double, "
-                                 "validation_rmse double, best boolean")
-
-
-def _auc(scored: DataFrame) -> float:
-    return float(V.binary_auc(scored, "score", "label").first()["roc_auc"])
+    rows = T.tune_logistic(train, valid, "features", "label")
+    return spark.createDataFrame(rows, "reg_param double, fit_intercept boolean, elastic_net double, "
+                                       "validation_rmse double, best boolean")
 
 
 def page_param_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Train and test ROC AUC while one training parameter sweeps a fixed list."""
     train, test = _split(_clean(spark, root), 0.6, SWEEP_SEED)
-    train = train.select("features", "label").persist()
-    test = test.select("features", "label").persist()
-    rows = []
-    try:
-        def sgd(iterations=10, step=1.0, l2=0.0):
-            w = M.logistic_sgd(train, "features", "label", DIMS, iterations, step, l2)
-            return (_auc(M.linear_scores(train, "features", w)),
-                    _auc(M.linear_scores(test, "features", w)))
-        for v in (1, 5, 10, 50):
-            rows.append(("logistic_sgd", "iterations", float(v), *sgd(iterations=v)))
-        for v in (0.001, 0.01, 0.1, 1.0, 10.0):
-            rows.append(("logistic_sgd", "step", v, *sgd(step=v)))
-        for v in (0.001, 0.01, 0.1, 1.0, 10.0):
-            rows.append(("logistic_sgd", "l2", v, *sgd(l2=v)))
-        ctrain, ctest = _clamped(train), _clamped(test)
-        for v in (0.001, 0.01, 0.1, 1.0, 10.0):
-            model = M.naive_bayes(ctrain, "features", "label", v)
-            rows.append(("naive_bayes", "smoothing", v,
-                         _auc(M.probability_scores(model, ctrain, "features")),
-                         _auc(M.probability_scores(model, ctest, "features"))))
-        for impurity in ("gini", "entropy"):
-            for depth in (1, 2, 3, 4, 5, 10, 20):
-                fitted = M.tree_model(train, "features", "label", "tree", max_depth=depth,
-                                      impurity=impurity)
-                rows.append((f"decision_tree_{impurity}", "max_depth", float(depth),
-                             _auc(M.tree_scores(fitted, train, "features")),
-                             _auc(M.tree_scores(fitted, test, "features"))))
-    finally:
-        train.unpersist()
-        test.unpersist()
+    rows = T.sweep_all(train, test)
     return spark.createDataFrame(rows, "trainer string, param string, value double, "
                                        "train_auc double, test_auc double")
 
 
-def _feature_sets(cleaned: DataFrame) -> dict[str, DataFrame]:
+def feature_sets(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """Raw, scaled, scaled plus category indicators, and category indicators only."""
     scaled = E.standardize(cleaned, "features", DIMS, out_col="scaled")
     coded = E.one_hot(scaled, "alchemy_category", "_q_cat_idx", "category")
     return {
@@ -298,26 +251,7 @@ def _feature_sets(cleaned: DataFrame) -> dict[str, DataFrame]:
 
 def page_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy, PR AUC and ROC AUC of four classifiers on four feature sets (fit and score on all rows)."""
-    rows = []
-    for name, data in _feature_sets(_clean(spark, root)).items():
-        data = data.persist()
-        try:
-            dims = E.array_dims(data, "features")
-            w = M.logistic_sgd(data, "features", "label", dims, 10, 1.0, 0.0)
-            scored = {"logistic_sgd": M.linear_scores(data, "features", w)}
-            scored["linear_svm"] = M.svm_scores(M.linear_svm(data, "features", "label", 10, 0.01),
-                                                data, "features")
-            clamped = _clamped(data)
-            scored["naive_bayes"] = M.probability_scores(
-                M.naive_bayes(clamped, "features", "label", 1.0), clamped, "features")
-            scored["decision_tree"] = M.tree_scores(
-                M.tree_model(data, "features", "label", "tree", max_depth=5), data, "features")
-            for model, s in scored.items():
-                acc = V.accuracy(s).first()["accuracy"]
-                auc = V.binary_auc(s, "score", "label").first()
-                rows.append((model, name, float(acc), float(auc["pr_auc"]), float(auc["roc_auc"])))
-        finally:
-            data.unpersist()
+    rows = T.compare_models(feature_sets(_clean(spark, root)))
     return spark.createDataFrame(rows, "model string, feature_set string, accuracy double, "
                                        "pr_auc double, roc_auc double")
 

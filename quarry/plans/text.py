@@ -5,7 +5,7 @@ Documents are split into lines and tokens with native string functions.
 Word counts are partial aggregates, so a very frequent word costs one row per
 task before the shuffle.  Outputs that repeat a word once per occurrence are
 generated from the counts in bounded chunks spread over many tasks instead of
-joining every occurrence back to its count.
+joining every occurrence back to its count (``aggregates.word_stats``).
 """
 
 from __future__ import annotations
@@ -27,11 +27,10 @@ MIN_WORD_LENGTH = 3
 NUM_FEATURES = 1 << 20
 QUERY_VECTOR = 0
 NEIGHBOURS = 40
-REPLICATE_CHUNK = 100_000
 
 
 def _documents(spark, root):
-    return read_table(spark, root, "documents")
+    return R.spread(read_table(spark, root, "documents").select("doc_id", "text"))
 
 
 def document_lines_of(documents: DataFrame) -> DataFrame:
@@ -48,23 +47,6 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return tokens_of(lines).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
-    """Repeat each row ``count_col`` times, in chunks of at most ``chunk`` rows.
-
-    A row with a huge count first becomes ceil(count / chunk) chunk rows,
-    which are spread over tasks; each task then expands only its chunks.
-    """
-    cols = df.columns
-    n = F.col(count_col)
-    chunks = df.withColumn("_q_chunk", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
-    size = F.least(F.lit(chunk).cast("long"), n - F.col("_q_chunk") * chunk)
-    spread = chunks.withColumn("_q_size", size).repartition(
-        df.sparkSession.sparkContext.defaultParallelism, "_q_chunk", *cols)
-    return spread.withColumn("_q_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_q_size")))) \
-        .select(*cols)
-
-
 # ------------------------------------------------------------------ queries
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -85,17 +67,20 @@ def letter_line_counts(spark: SparkSession, root: str) -> DataFrame:
 def word_count_sorted(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Whole word-count job: read lines, count words, write (count, word) sorted by count.
 
-    The positions come from the distributed index over (occurrences, word);
-    the sorted pairs are written as text lines '(count,word)'.
+    Positions come from the distributed index over (occurrences, word).  The
+    ranked table is written once as parquet; the sorted '(count,word)' text
+    lines are derived from that stored copy, which is also what is returned.
     """
     counts = word_counts(document_lines_of(_documents(spark, root)))
-    ranked = O.with_index(counts, ["occurrences", "word"], "position").withColumn(
-        "position", F.col("position") + 1)
+    ranked = O.with_index(counts, ["occurrences", "word"], "position").select(
+        (F.col("position") + 1).alias("position"), "word", "occurrences")
     output = output or scratch_path(spark, "word_counts")
-    (ranked.orderBy("position")
+    ranked.write.mode("overwrite").parquet(f"{output}/ranked")
+    stored = spark.read.parquet(f"{output}/ranked")
+    (stored.orderBy("position")
      .select(F.format_string("(%d,%s)", F.col("occurrences"), F.col("word")).alias("value"))
-     .write.mode("overwrite").text(output))
-    return ranked.select("position", "word", "occurrences")
+     .write.mode("overwrite").text(f"{output}/lines"))
+    return stored
 
 
 def top_word(spark: SparkSession, root: str) -> DataFrame:
@@ -109,10 +94,7 @@ def text_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def word_length_stats(spark: SparkSession, root: str, min_length: int = MIN_WORD_LENGTH) -> DataFrame:
     """Each occurrence of a word of at least ``min_length`` characters, with its total count."""
-    counts = word_counts(document_lines_of(_documents(spark, root)))
-    kept = counts.where(F.char_length("word") >= min_length).select(
-        "word", F.char_length("word").alias("length"), "occurrences")
-    return replicate(kept, "occurrences")
+    return A.word_stats(document_lines_of(_documents(spark, root)), "line", min_length)
 
 
 def sum_numeric_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ CASES = [
     (P.departure_timestamps, P.DEPARTURE_TIMESTAMPS_SQL),
     (P.airports_in_country_lines, P.AIRPORTS_IN_COUNTRY_LINES_SQL),
     (P.trips_with_origin_state, P.TRIPS_WITH_ORIGIN_STATE_SQL),
+    (P.delay_by_departure_hour, P.DELAY_BY_DEPARTURE_HOUR_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (hr.employee_incremental_import, hr.EMPLOYEE_INCREMENTAL_IMPORT_SQL),
     (hr.employee_parallel_import, hr.EMPLOYEE_PARALLEL_IMPORT_SQL),
     (hr.employee_cells, hr.EMPLOYEE_CELLS_SQL),
+    (hr.department_headcount, hr.DEPARTMENT_HEADCOUNT_SQL),
     (makers.sites_per_region, makers.SITES_PER_REGION_SQL),
     (makers.postcode_region_lookup, makers.POSTCODE_REGION_LOOKUP_SQL),
     (orders.orders_with_items, orders.ORDERS_WITH_ITEMS_SQL),

@@ -18,6 +18,7 @@ CASES = [
     (L.log_fields_parse, L.LOG_FIELDS_PARSE_SQL),
     (L.log_size_segments, L.LOG_SIZE_SEGMENTS_SQL),
     (L.log_file_inventory, L.LOG_FILE_INVENTORY_SQL),
+    (L.log_hourly_traffic, L.LOG_HOURLY_TRAFFIC_SQL),
 ]
 
 

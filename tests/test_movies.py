@@ -32,6 +32,7 @@ CASES = [
     (M.ratings_row_index, M.RATINGS_ROW_INDEX_SQL),
     (M.occupation_one_hot, M.OCCUPATION_ONE_HOT_SQL),
     (M.user_rating_lists, M.USER_RATING_LISTS_SQL),
+    (M.ratings_per_genre, M.RATINGS_PER_GENRE_SQL),
 ]
 
 
