@@ -20,6 +20,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,30 +53,75 @@ def sigmoid(x: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
+def _weights_frame(df: DataFrame, weights: Sequence[Sequence[float]]) -> DataFrame:
+    """One row holding every weight vector as ``_q_runs: array<struct<k, w>>``.
+
+    Weights travel as data rather than as literals in the plan, so every
+    iteration plans and compiles the same query.
+    """
+    runs = [(k, [float(v) for v in w]) for k, w in enumerate(weights)]
+    return df.sparkSession.createDataFrame([(runs,)], "_q_runs array<struct<k:int, w:array<double>>>")
+
+
+def _gradient_sums(df: DataFrame, features: str, label: str, dims: int,
+                   weights: Sequence[Sequence[float]]) -> list[list[float]]:
+    """Mean logistic-loss gradient for each weight vector, in one aggregate pass.
+
+    Each row meets every weight vector (one broadcast row, exploded), and one
+    grouped ``Summarizer.mean`` per run adds up (sigmoid(w.x) - y) x, so the
+    plan does not grow with the number of runs or dimensions.
+    """
+    rows = (df.select(features, label).crossJoin(F.broadcast(_weights_frame(df, weights)))
+            .select(features, label, F.explode("_q_runs").alias("_q_r")))
+    err = sigmoid(dot(F.col(features), F.col("_q_r.w"))) - F.col(label)
+    grad = array_to_vector(F.transform(features, lambda v: v * err))
+    means = (rows.select(F.col("_q_r.k").alias("k"), grad.alias("_q_g")).groupBy("k")
+             .agg(Summarizer.mean(F.col("_q_g")).alias("_q_m")).collect())
+    found = {r["k"]: list(r["_q_m"]) for r in means}
+    return [found.get(k, [0.0] * dims) for k in range(len(weights))]
+
+
 def logistic_sgd(df: DataFrame, features: str, label: str, dims: int, iterations: int = 10,
                  step: float = 1.0, l2: float = 0.0) -> list[float]:
     """Full-batch gradient descent for logistic loss, no intercept, from zero weights.
 
     At step t: s = step / sqrt(t), g = mean((sigmoid(w.x) - y) x), and
     w = w * (1 - s * l2) - s * g.  Each step is one aggregate over the
-    (cached) input; the weights travel to the tasks as literals.
+    (cached) input; the current weights reach the tasks as a broadcast row.
+    """
+    return logistic_sgd_many(df, features, label, dims, [(step, l2, [iterations])])[0][iterations]
+
+
+def logistic_sgd_many(df: DataFrame, features: str, label: str, dims: int,
+                      configs: Sequence[tuple[float, float, Sequence[int]]]) -> list[dict[int, list[float]]]:
+    """Several gradient-descent runs in lockstep: one aggregate per iteration for all of them.
+
+    ``configs`` holds (step, l2, iterations to record) per run; the result has,
+    per run, the weights after each recorded iteration.  Runs stop once their
+    last recorded iteration is done.
     """
-    w = [0.0] * dims
-    for t in range(1, iterations + 1):
-        weights = F.array(*[F.lit(float(v)) for v in w])
-        err = sigmoid(dot(F.col(features), weights)) - F.col(label)
-        grads = df.agg(*[F.avg(err * F.get(F.col(features), i)).alias(f"g{i}")
-                         for i in range(dims)]).first()
-        s = step / math.sqrt(t)
-        w = [w[i] * (1.0 - s * l2) - s * (grads[f"g{i}"] or 0.0) for i in range(dims)]
-    return w
+    weights = [[0.0] * dims for _ in configs]
+    out: list[dict[int, list[float]]] = [{} for _ in configs]
+    last = max(max(rec) for _, _, rec in configs)
+    for t in range(1, last + 1):
+        active = [k for k, (_, _, rec) in enumerate(configs) if max(rec) >= t]
+        grads = _gradient_sums(df, features, label, dims, [weights[k] for k in active])
+        for g, k in zip(grads, active):
+            step, l2, rec = configs[k]
+            s = step / math.sqrt(t)
+            weights[k] = [weights[k][i] * (1.0 - s * l2) - s * g[i] for i in range(dims)]
+            if t in rec:
+                out[k][t] = list(weights[k])
+    return out
 
 
 def linear_scores(df: DataFrame, features: str, weights: Sequence[float], intercept: float = 0.0,
                   logistic: bool = True) -> DataFrame:
     """Score rows with fixed linear weights: margin, score (probability) and 0/1 prediction."""
-    margin = dot(F.col(features), F.array(*[F.lit(float(v)) for v in weights])) + F.lit(intercept)
-    out = df.withColumn("margin", margin)
+    w = df.sparkSession.createDataFrame([([float(v) for v in weights],)], "_q_w array<double>")
+    joined = df.crossJoin(F.broadcast(w))
+    margin = dot(F.col(features), F.col("_q_w")) + F.lit(intercept)
+    out = joined.withColumn("margin", margin).drop("_q_w")
     score = sigmoid(F.col("margin")) if logistic else F.col("margin")
     threshold = 0.5 if logistic else 0.0
     return (out.withColumn("score", score)

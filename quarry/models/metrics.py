@@ -8,33 +8,40 @@ single aggregate over consecutive points.  Nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ordered import running_sums
 
 
-def accuracy(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
-    """Scored rows, correct predictions and their share (NULL when there are none)."""
+def accuracy(df: DataFrame, prediction: str = "prediction", label: str = "label",
+             group: Sequence[str] = ()) -> DataFrame:
+    """Scored rows, correct predictions and their share (NULL when there are none), per group."""
     hit = (F.col(prediction) == F.col(label))
-    return df.agg(F.count(F.lit(1)).alias("scored"), F.count_if(hit).alias("correct")).select(
-        "scored", "correct",
+    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("scored"),
+                                  F.count_if(hit).alias("correct")).select(
+        *group, "scored", "correct",
         F.when(F.col("scored") > 0, F.col("correct") / F.col("scored")).alias("accuracy"))
 
 
-def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
-    """Per distinct score: positives and negatives at that score, then running totals
-    (inclusive ``tp``/``fp`` and exclusive ``tp0``/``fp0``) in descending score order,
-    plus the class totals ``P`` and ``N`` and the 1-based position of the score."""
-    by_score = df.groupBy(F.col(score).alias("threshold")).agg(
+def score_counts(df: DataFrame, score: str, label: str, group: Sequence[str] = ()) -> DataFrame:
+    """Per group and distinct score: positives and negatives at that score, running totals
+    in descending score order (inclusive ``tp``/``fp``, exclusive ``tp0``/``fp0``), the
+    group's class totals ``P`` and ``N`` and the 1-based position ``pos`` of the score."""
+    by_score = df.groupBy(*group, F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1.0).alias("_q_pos"),
         F.count_if(F.col(label) != 1.0).alias("_q_neg"))
-    totals = by_score.agg(F.sum("_q_pos").alias("P"), F.sum("_q_neg").alias("N"))
+    totals = by_score.groupBy(*group).agg(F.sum("_q_pos").alias("P"), F.sum("_q_neg").alias("N"))
     cum = running_sums(by_score, [F.col("threshold").desc()],
-                       {"tp": F.col("_q_pos"), "fp": F.col("_q_neg"), "pos": F.lit(1)})
-    return (cum.withColumn("tp0", F.col("tp") - F.col("_q_pos"))
-            .withColumn("fp0", F.col("fp") - F.col("_q_neg"))
-            .crossJoin(F.broadcast(totals)))
+                       {"tp": F.col("_q_pos"), "fp": F.col("_q_neg"), "pos": F.lit(1)},
+                       partition_by=group)
+    cum = (cum.withColumn("tp0", F.col("tp") - F.col("_q_pos"))
+           .withColumn("fp0", F.col("fp") - F.col("_q_neg")))
+    if not group:
+        return cum.crossJoin(F.broadcast(totals))
+    return cum.join(totals, list(group))
 
 
 def roc_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -53,19 +60,22 @@ def roc_curve(df: DataFrame, score: str = "score", label: str = "label") -> Data
     return start.union(inner).union(end)
 
 
-def binary_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """Trapezoid areas under the ROC curve and the precision-recall curve.
+def binary_auc(df: DataFrame, score: str = "score", label: str = "label",
+               group: Sequence[str] = ()) -> DataFrame:
+    """Trapezoid areas under the ROC curve and the precision-recall curve (per group).
 
-    The PR curve starts at (0, precision at the first threshold).
+    The PR curve starts at (0, precision at the first threshold).  With
+    ``group`` many scored sets (for example every point of a parameter sweep)
+    are evaluated by one plan.
     """
-    c = score_counts(df, score, label)
+    c = score_counts(df, score, label, group)
     roc_piece = ((F.col("fp") - F.col("fp0")) / F.col("N")) * \
                 ((F.col("tp") + F.col("tp0")) / F.col("P")) / 2
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     prec0 = F.when(F.col("tp0") + F.col("fp0") == 0, prec).otherwise(
         F.col("tp0") / (F.col("tp0") + F.col("fp0")))
     pr_piece = ((F.col("tp") - F.col("tp0")) / F.col("P")) * (prec + prec0) / 2
-    return c.agg(F.sum(roc_piece).alias("roc_auc"), F.sum(pr_piece).alias("pr_auc"))
+    return c.groupBy(*group).agg(F.sum(roc_piece).alias("roc_auc"), F.sum(pr_piece).alias("pr_auc"))
 
 
 def f1_by_threshold(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:

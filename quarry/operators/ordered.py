@@ -31,10 +31,36 @@ def _cols(order_by: Sequence[str | Column] | str | Column) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+MAX_BUCKETS = 20_000
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """Number of range buckets: given explicitly, or the plan's estimated size divided by
+    the advisory partition size (at least 1, at most ``MAX_BUCKETS``).
+
+    Small inputs then run as one bucket instead of many near-empty tasks, and
+    large ones get buckets of roughly the advisory size.
+    """
     if buckets:
         return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    conf = df.sparkSession.conf
+    target = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return int(conf.get("spark.sql.shuffle.partitions", "200"))
+    return int(max(1, min(MAX_BUCKETS, -(-size // max(target, 1)))))
+
+
+def _bytes(text: str) -> int:
+    text = str(text).strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    for suffix in ("kb", "mb", "gb", "tb", "b", "k", "m", "g", "t"):
+        if text.endswith(suffix):
+            number = text[: -len(suffix)]
+            unit = units.get(suffix[0], 1)
+            return int(float(number) * unit)
+    return int(text)
 
 
 def with_index(df: DataFrame, order_by, index_col: str = "idx",
@@ -68,37 +94,48 @@ def with_index(df: DataFrame, order_by, index_col: str = "idx",
 
 
 def running_sums(df: DataFrame, order_by, sums: dict[str, Column],
-                 inclusive: bool = True, buckets: int | None = None) -> DataFrame:
-    """Running totals of ``sums`` in the order ``order_by``.
+                 inclusive: bool = True, buckets: int | None = None,
+                 partition_by: Sequence[str] = ()) -> DataFrame:
+    """Running totals of ``sums`` in the order ``order_by`` (restarting per ``partition_by`` group).
 
     Each output column named in ``sums`` holds the total of its expression over
-    all earlier rows (and the row itself when ``inclusive``).  Rows are range
-    bucketed; inside a bucket a window sums (the bucket is one task, bounded by
-    the range partitioner), and bucket offsets are broadcast.
+    all earlier rows of the same group (and the row itself when
+    ``inclusive``).  Rows are range bucketed on (group, order); inside a
+    bucket a window sums, and per-(bucket, group) totals turn into offsets.
+    Because buckets hold contiguous key ranges, the offset table has at most
+    buckets + groups rows.  Group keys are compared NULL-safely.
     """
     order = _cols(order_by)
+    part = [F.col(p) for p in partition_by]
     n = _bucket_count(df, buckets)
     names = list(sums)
-    ranged = df.repartitionByRange(n, *order).withColumn(_BUCKET, F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *part, *order).withColumn(_BUCKET, F.spark_partition_id())
     for name, expr in sums.items():
         ranged = ranged.withColumn(f"_q_v_{name}", expr)
-    frame = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(
+    frame = Window.partitionBy(_BUCKET, *part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     within = ranged
     for name in names:
         within = within.withColumn(f"_q_c_{name}", F.sum(f"_q_v_{name}").over(frame))
-    totals = ranged.groupBy(_BUCKET).agg(*[F.sum(f"_q_v_{n_}").alias(f"_q_t_{n_}") for n_ in names])
-    w = Window.orderBy(_BUCKET)
-    offsets = totals.select(_BUCKET, *[
-        F.coalesce(F.sum(f"_q_t_{n_}").over(w) - F.col(f"_q_t_{n_}"), F.lit(0)).alias(f"_q_o_{n_}")
-        for n_ in names])
-    out = within.join(F.broadcast(offsets), _BUCKET)
+    totals = ranged.groupBy(_BUCKET, *part).agg(
+        *[F.sum(f"_q_v_{n_}").alias(f"_q_t_{n_}") for n_ in names])
+    w = Window.partitionBy(*part).orderBy(_BUCKET)
+    offsets = totals.select(
+        F.col(_BUCKET).alias("_q_ob"), *[F.col(p).alias(f"_q_og_{i}") for i, p in enumerate(partition_by)],
+        *[F.coalesce(F.sum(f"_q_t_{n_}").over(w) - F.col(f"_q_t_{n_}"), F.lit(0)).alias(f"_q_o_{n_}")
+          for n_ in names])
+    cond = F.col(_BUCKET) == F.col("_q_ob")
+    for i, p in enumerate(partition_by):
+        cond = cond & F.col(p).eqNullSafe(F.col(f"_q_og_{i}"))
+    # without groups the offset table has one row per bucket, a fixed bound
+    out = within.join(F.broadcast(offsets) if not partition_by else offsets, cond)
     for name in names:
         value = F.col(f"_q_o_{name}") + F.col(f"_q_c_{name}")
         if not inclusive:
             value = value - F.coalesce(F.col(f"_q_v_{name}"), F.lit(0))
         out = out.withColumn(name, value)
-    drop = [_BUCKET] + [f"_q_{k}_{n_}" for n_ in names for k in ("v", "c", "o")]
+    drop = [_BUCKET, "_q_ob"] + [f"_q_og_{i}" for i in range(len(partition_by))] + \
+        [f"_q_{k}_{n_}" for n_ in names for k in ("v", "c", "o")]
     return out.drop(*drop)
 
 

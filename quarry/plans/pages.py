@@ -20,7 +20,7 @@ from quarry.models import metrics as V
 from quarry.models import tuning as T
 from quarry.operators import cleaning as C
 from quarry.operators import features as E
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.files import read_csv, write_csv
 from quarry.sources.tables import PAGE_FEATURE_COLUMNS, read_table, table_schema
 
@@ -115,11 +115,8 @@ def page_logistic_summary(spark: SparkSession, root: str, max_iter: int = 10, re
 def page_logistic_sgd(spark: SparkSession, root: str, iterations: int = 10, step: float = 1.0,
                       l2: float = 0.0) -> DataFrame:
     """Weights of full-batch gradient descent on logistic loss, no intercept."""
-    data = _clean(spark, root).select("features", "label").persist()
-    try:
-        w = M.logistic_sgd(data, "features", "label", DIMS, iterations, step, l2)
-    finally:
-        data.unpersist()
+    data = cut_lineage(_clean(spark, root).select("features", "label"))
+    w = M.logistic_sgd(data, "features", "label", DIMS, iterations, step, l2)
     return spark.createDataFrame(list(zip(FEATURES, [float(v) for v in w])),
                                  "feature string, weight double")
 
@@ -251,7 +248,8 @@ def feature_sets(cleaned: DataFrame) -> dict[str, DataFrame]:
 
 def page_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy, PR AUC and ROC AUC of four classifiers on four feature sets (fit and score on all rows)."""
-    rows = T.compare_models(feature_sets(_clean(spark, root)))
+    cleaned = cut_lineage(_clean(spark, root).select("label", "features", "alchemy_category"))
+    rows = T.compare_models(feature_sets(cleaned))
     return spark.createDataFrame(rows, "model string, feature_set string, accuracy double, "
                                        "pr_auc double, roc_auc double")
 

@@ -20,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -74,6 +75,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and return a DataFrame that reads it.
+
+    Iterative jobs call this on inputs they reuse many times: later plans start
+    from stored rows (surviving the loss of an executor) and stay small.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
@@ -112,5 +123,5 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
-__all__ = ["build_session", "checkpoint_dir", "scratch_path", "local_path",
+__all__ = ["build_session", "checkpoint_dir", "cut_lineage", "scratch_path", "local_path",
            "path_exists", "list_files", "DEFAULT_CONF"]
