@@ -31,7 +31,7 @@ def _cols(order_by: Sequence[str | Column] | str | Column) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-MAX_BUCKETS = 20_000
+MAX_BUCKETS = 100_000
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
