@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF, VectorAssembler, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -170,22 +170,45 @@ def term_vectors(terms: DataFrame, id_col: str, term_col: str, index: DataFrame,
             .select(id_col, index_col, F.lit(1.0).alias("value")))
 
 
+def sparse_entries(df: DataFrame, id_col: str, vec_col: str, index_col: str = "index",
+                   value_col: str = "value") -> DataFrame:
+    """One (id, index, value) row per stored entry of a sparse ML vector column.
+
+    The vector's JSON form exposes its indices and values, so the step stays
+    in the JVM (no Python per row).
+    """
+    parsed = df.select(id_col, F.from_json(
+        F.get_json_object(F.to_json(F.struct(vec_col)), f"$.{vec_col}"),
+        "type tinyint, size int, indices array<int>, values array<double>").alias("_q_v"))
+    return (parsed.select(id_col, F.explode(F.arrays_zip(F.col("_q_v.indices"), F.col("_q_v.values")))
+                          .alias("_q_e"))
+            .select(id_col, F.col("_q_e.indices").alias(index_col),
+                    F.col("_q_e.values").alias(value_col)))
+
+
 def hashed_counts(df: DataFrame, id_col: str, tokens_col: str, num_features: int = 1 << 20,
                   bucket_col: str = "bucket", count_col: str = "count") -> DataFrame:
     """Term counts per id in hashed buckets (MurmurHash3 x86 32-bit, seed 42, of UTF-8 bytes).
 
     Spark's HashingTF builds a sparse vector per row; its non-zero entries are
-    read through the vector's JSON form, so the whole step stays in the JVM.
+    then listed with ``sparse_entries``.
     """
     tf = HashingTF(inputCol=tokens_col, outputCol="_q_tf", numFeatures=num_features)
-    vec = tf.transform(df.select(id_col, tokens_col))
-    parsed = vec.select(id_col, F.from_json(
-        F.get_json_object(F.to_json(F.struct("_q_tf")), "$._q_tf"),
-        "type tinyint, size int, indices array<int>, values array<double>").alias("_q_v"))
-    return (parsed.select(id_col, F.explode(F.arrays_zip(F.col("_q_v.indices"), F.col("_q_v.values")))
-                          .alias("_q_e"))
-            .select(id_col, F.col("_q_e.indices").alias(bucket_col),
-                    F.col("_q_e.values").alias(count_col)))
+    return sparse_entries(tf.transform(df.select(id_col, tokens_col)), id_col, "_q_tf",
+                          bucket_col, count_col)
+
+
+def hashed_tf_idf(df: DataFrame, id_col: str, tokens_col: str, num_features: int = 1 << 20,
+                  bucket_col: str = "bucket", value_col: str = "tf_idf") -> DataFrame:
+    """Hashed term counts times ln((N + 1) / (df + 1)), with df counted per bucket.
+
+    MLlib's IDF sums document frequencies in a distributed tree aggregate;
+    the weighted sparse vectors are listed as (id, bucket, tf_idf) rows.
+    """
+    tf = HashingTF(inputCol=tokens_col, outputCol="_q_tf", numFeatures=num_features).transform(
+        df.select(id_col, tokens_col))
+    weighted = IDF(inputCol="_q_tf", outputCol="_q_tfidf").fit(tf).transform(tf)
+    return sparse_entries(weighted, id_col, "_q_tfidf", bucket_col, value_col)
 
 
 def tf_idf(terms: DataFrame, id_col: str, term_col: str, documents: DataFrame) -> DataFrame:
@@ -234,7 +257,7 @@ index_labels = index_by_frequency
 hashing_tf = hashed_counts
 synonyms = nearest
 
-__all__ = ["index_labels", "hashing_tf", "synonyms", "index_values", "index_by_frequency", "one_hot", "indicator_columns",
+__all__ = ["index_labels", "hashing_tf", "synonyms", "sparse_entries", "hashed_tf_idf", "index_values", "index_by_frequency", "one_hot", "indicator_columns",
            "assemble_features", "array_dims", "array_column_stats", "vector_stats", "standardize",
            "normalize", "dot", "nearest", "term_vectors", "hashed_counts", "tf_idf",
            "word_vectors", "random_split", "to_vector", "uniform_hash"]

@@ -28,6 +28,7 @@ DEFAULT_COUNTRY = "Canada"
 
 
 def load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The departure and airport tables with their declared schemas."""
     return read_table(spark, root, "flight_delays"), read_table(spark, root, "airport_codes")
 
 
@@ -83,17 +84,20 @@ def referenced_airports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip with origin and destination city and state and its parsed departure time."""
     flights, airports = load(spark, root)
     return enrich_trips(flights, airports)
 
 
 def airport_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """In- and out-degree of every airport of the trip graph, parallel trips counted."""
     flights, airports = load(spark, root)
     return G.degrees(trip_graph(flights, airports))
 
 
 def transfer_hubs(spark: SparkSession, root: str, lo: float = 0.9, hi: float = 1.1,
                   k: int = 10) -> DataFrame:
+    """The ten airports with the lowest in/out trip ratio between 0.9 and 1.1, with city."""
     flights, airports = load(spark, root)
     graph = trip_graph(flights, airports)
     listings = R.referenced(airports, flights, "iata", ["origin", "destination"])
@@ -102,6 +106,7 @@ def transfer_hubs(spark: SparkSession, root: str, lo: float = 0.9, hi: float = 1
 
 def route_bfs(spark: SparkSession, root: str, from_code: str = HUB,
               to_code: str = HUB_PARTNER, max_hops: int = 1) -> DataFrame:
+    """Shortest directed routes between two airports within a hop limit, with trip counts."""
     flights, airports = load(spark, root)
     return G.bfs(trip_graph(flights, airports), from_code, to_code, max_hops)
 
@@ -119,6 +124,7 @@ def flight_delay_extent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def on_time_vs_delayed(spark: SparkSession, root: str) -> DataFrame:
+    """Trips leaving on time or early against trips leaving late (unknown delays in neither)."""
     flights, airports = load(spark, root)
     edges = trip_graph(flights, airports).edges
     return A.count_where(edges, {"on_time": F.col("delay") <= 0, "delayed": F.col("delay") > 0})
@@ -133,6 +139,7 @@ def route_delay_total(spark: SparkSession, root: str, origin: str = HUB,
 
 def long_delays_from_origin(spark: SparkSession, root: str, origin: str = HUB,
                             min_delay: int = 100) -> DataFrame:
+    """Every trip from one airport that left more than ``min_delay`` minutes late."""
     flights, airports = load(spark, root)
     edges = trip_graph(flights, airports).edges
     return edges.where((F.col("src") == origin) & (F.col("delay") > min_delay)).select(
@@ -140,6 +147,7 @@ def long_delays_from_origin(spark: SparkSession, root: str, origin: str = HUB,
 
 
 def departure_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Every departure with its packed MMddHHmm text parsed to a 2014 timestamp."""
     flights = read_table(spark, root, "flight_delays")
     return flights.withColumn("departure", packed_timestamp("date"))
 
@@ -155,6 +163,7 @@ def airports_in_country_lines(spark: SparkSession, root: str, country: str = DEF
 
 
 def trips_with_origin_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each departure paired with the state of every listing of its origin airport."""
     flights, airports = load(spark, root)
     a = airports.select(F.col("iata").alias("_q_iata"), "state")
     return flights.join(a, flights["origin"] == a["_q_iata"]).select("origin", "date", "state")

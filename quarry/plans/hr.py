@@ -44,6 +44,7 @@ def current_department(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_assignment_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Latest start and latest end date of each employee, taken independently."""
     history = read_table(spark, root, "dept_history")
     return A.latest_dates(history, "emp_no", "from_date", "to_date")
 

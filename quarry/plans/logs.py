@@ -39,10 +39,12 @@ def _logs(spark, root) -> DataFrame:
 
 
 def header_line() -> Column:
+    """True for header lines: they start with the header word and name the bytes field."""
     return R.is_header("line", HEADER_START, HEADER_WORD)
 
 
 def lines_of(logs: DataFrame, files: Column) -> DataFrame:
+    """The lines of the log files selected by ``files``, as ``value``."""
     return logs.where(files).select(F.col("line").alias("value"))
 
 
@@ -87,6 +89,7 @@ def log_merge_clean(spark: SparkSession, root: str, a: Column | None = None, b:
 
 
 def common_log_entries(spark: SparkSession, root: str, by: str = "line") -> DataFrame:
+    """Distinct lines (or hosts) present in both the first and the second day's logs."""
     return common_entries(_logs(spark, root), day_files(FIRST_DAY), day_files(SECOND_DAY), by)
 
 
@@ -118,6 +121,7 @@ def parse_fields(logs: DataFrame) -> DataFrame:
 
 
 def log_fields_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields of every non-header log line."""
     return parse_fields(_logs(spark, root))
 
 
@@ -143,6 +147,7 @@ def file_inventory(logs: DataFrame, tail: int = TAIL_LINES) -> DataFrame:
 
 
 def log_file_inventory(spark: SparkSession, root: str, tail: int = TAIL_LINES) -> DataFrame:
+    """Name, size in bytes, line count and last lines of every log file."""
     return file_inventory(_logs(spark, root), tail)
 
 

@@ -46,6 +46,7 @@ def sites_per_region(spark: SparkSession, root: str, output: str | None = None)
 
 
 def postcode_region_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Every makerspace response with a postcode, with its prefix and region."""
     survey = read_table(spark, root, "makerspaces")
     regions = read_table(spark, root, "postcode_regions")
     return region_per_response(survey, regions).select(

@@ -47,6 +47,7 @@ def _titles(spark, root):
 
 
 def rating_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rating events per rating value."""
     return A.value_counts(_ratings(spark, root), "rating", "ratings")
 
 
@@ -70,28 +71,34 @@ def rating_extent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ratings_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Rating events per user."""
     return A.value_counts(_ratings(spark, root), "user_id", "ratings")
 
 
 def ratings_per_user_histogram(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
+    """Users per bin of their rating count, empty bins up to the last occupied one kept."""
     per_user = A.value_counts(_ratings(spark, root), "user_id", "ratings")
     return A.count_histogram(per_user, "ratings", width, "users")
 
 
 def user_age_histogram(spark: SparkSession, root: str, lo: int = 0, hi: int = 85,
                        width: int = 5) -> DataFrame:
+    """Users per five-year age bin from 0 to 85, empty bins kept."""
     return A.histogram_fixed(_users(spark, root), "age", lo, hi, width, "users")
 
 
 def user_age_share_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
+    """Share of users in equal-width age bins between the youngest and oldest age."""
     return A.histogram_relative(_users(spark, root), "age", bins)
 
 
 def user_occupation_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Users per occupation."""
     return A.value_counts(_users(spark, root), "occupation", "users")
 
 
 def user_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct values of each user attribute, NULL counted as a value."""
     return A.distinct_counts(_users(spark, root), ["age", "gender", "occupation", "zip_code"])
 
 
@@ -100,21 +107,25 @@ def _with_year(spark, root) -> DataFrame:
 
 
 def release_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Films per release year, unreadable dates under the 1900 sentinel."""
     return A.value_counts(_with_year(spark, root), "release_year", "movies")
 
 
 def movie_age_counts(spark: SparkSession, root: str, as_of: int = AS_OF_YEAR) -> DataFrame:
+    """Films per age as of ``as_of``, unreadable dates excluded."""
     known = _with_year(spark, root).where(F.col("release_year") != SENTINEL_YEAR)
     return A.value_counts(known.withColumn("age", years_since("release_year", as_of)), "age", "movies")
 
 
 def release_year_median_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Release years with the 1900 sentinel replaced by the median of the known years."""
     years = _with_year(spark, root).select("movie_id", "release_year")
     return C.replace_with_median(years, "release_year", SENTINEL_YEAR, flag_col="filled").select(
         "movie_id", F.col("release_year").cast("int"), "filled")
 
 
 def release_year_mean_median(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean and exact median of the known release years."""
     stats = A.mean_median(_with_year(spark, root), "release_year", ignore=SENTINEL_YEAR)
     return stats.select(F.col("count").alias("films"), F.col("mean").alias("mean_year"),
                         F.col("median").alias("median_year"))
@@ -135,10 +146,12 @@ def _title_terms(spark, root) -> DataFrame:
 
 
 def title_term_index(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary of title words to 0-based indices in code-point order."""
     return E.index_values(_title_terms(spark, root), "term", "term_index")
 
 
 def title_term_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Binary bag of title words per film, in long form (film, term index, 1.0)."""
     terms = _title_terms(spark, root)
     index = E.index_values(terms, "term", "term_index")
     return E.term_vectors(terms, "movie_id", "term", index, "term_index")
@@ -150,28 +163,34 @@ def _with_hour(spark, root) -> DataFrame:
 
 
 def rating_time_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rating events per time of day of their UTC hour."""
     return A.value_counts(_with_hour(spark, root), "time_of_day", "ratings")
 
 
 def rating_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Every rating event with its UTC hour and time-of-day label."""
     return _with_hour(spark, root)
 
 
 def ratings_kfold(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Every rating event with one of ``k`` contiguous folds of the event order."""
     return O.kfold_split(_ratings(spark, root), EVENT_ORDER, k)
 
 
 def ratings_holdout_per_user(spark: SparkSession, root: str, start: int = 1, stop: int = 10,
                              max_test: int = 0) -> DataFrame:
+    """Every rating event marked test (the user's events ``start``..``stop``) or base."""
     return O.holdout_per_user(_ratings(spark, root), "user_id", USER_ORDER, start, stop, max_test)
 
 
 def ratings_row_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every rating event with its 0-based position in the event order."""
     indexed = O.with_index(_ratings(spark, root), EVENT_ORDER, "idx")
     return indexed.select("idx", *RATING_COLUMNS)
 
 
 def occupation_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's occupation as a 0/1 vector over all occupations, none dropped."""
     users = _users(spark, root)
     return E.one_hot(users, "occupation", "occupation_index", "one_hot").select(
         "user_id", "occupation", "occupation_index", "one_hot")

@@ -15,6 +15,7 @@ SAMPLE_SEED = 0
 
 
 def orders_with_items(spark: SparkSession, root: str) -> DataFrame:
+    """All orders with their line items; an order without items appears once with NULL items."""
     orders = read_table(spark, root, "orders")
     items = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey",
                                                        "l_quantity")
@@ -24,6 +25,7 @@ def orders_with_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that have no line item."""
     orders = read_table(spark, root, "orders")
     keys = read_table(spark, root, "lineitem").select(F.col("l_orderkey").alias("o_orderkey"))
     return R.unmatched(orders, keys, "o_orderkey").select(
@@ -32,6 +34,7 @@ def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
 
 def max_price_by_year(spark: SparkSession, root: str, date_col: str = "o_orderdate",
                       value: str = "o_totalprice") -> DataFrame:
+    """Highest value of ``value`` per calendar year of ``date_col``."""
     return A.max_by_year(read_table(spark, root, "orders"), date_col, value)
 
 
@@ -56,6 +59,7 @@ def user_event_maps(spark: SparkSession, root: str, key: str = "click", default:
 
 def users_take_sample(spark: SparkSession, root: str, n: int = SAMPLE_USERS,
                       seed: int = SAMPLE_SEED) -> DataFrame:
+    """Exactly ``n`` users (or all, if fewer) chosen by a seeded hash of their id."""
     return R.take_sample(read_table(spark, root, "movie_users"), n, ["user_id"], seed)
 
 

@@ -68,35 +68,42 @@ def _clamped(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ profiles
 
 def page_feature_coercion(spark: SparkSession, root: str) -> DataFrame:
+    """Every page with its 21 cleaned features and label."""
     return _clean(spark, root).select("urlid", "features", "label")
 
 
 def page_category_missing_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page column, rows marked missing ('?', empty or NULL)."""
     pages = _pages(spark, root)
     cols = [c for c in pages.columns if c not in ("url", "urlid", "boilerplate")]
     return C.marker_counts(pages, cols, ["?"], "missing")
 
 
 def page_nonnegative_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every page with its cleaned features clamped at zero, as naive Bayes needs."""
     return _clamped(_clean(spark, root)).select("urlid", "features", "label")
 
 
 def page_category_index(spark: SparkSession, root: str) -> DataFrame:
+    """Categories ranked by frequency, most frequent first, ties by name."""
     idx = E.index_by_frequency(_pages(spark, root), "alchemy_category", "category_index", "pages")
     return idx.select(F.col("alchemy_category").alias("category"), "pages", "category_index")
 
 
 def page_feature_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, extremes, sample variance and non-zero count of each cleaned feature."""
     return E.vector_stats(_clean(spark, root), "features", FEATURES)
 
 
 def page_feature_standardize(spark: SparkSession, root: str, with_mean: bool = False) -> DataFrame:
+    """Every page with its features divided by their sample standard deviation."""
     scaled = E.standardize(_clean(spark, root), "features", DIMS, with_mean=with_mean)
     return scaled.select("urlid", "label", "features")
 
 
 def page_random_split(spark: SparkSession, root: str, weights=(0.6, 0.4),
                       seed: int = SWEEP_SEED) -> DataFrame:
+    """Every page assigned to train or test by a seeded hash of its id."""
     pages = _pages(spark, root).select("url", "urlid", "label")
     return E.random_split(pages, list(weights), seed, ["urlid"])
 
@@ -122,12 +129,14 @@ def page_logistic_sgd(spark: SparkSession, root: str, iterations: int = 10, step
 
 
 def page_linear_svm(spark: SparkSession, root: str, iterations: int = 10, reg: float = 0.01) -> DataFrame:
+    """Held-out pages scored by a linear SVM: margin and class."""
     train, test = _split(_clean(spark, root), 0.9)
     model = M.linear_svm(train, "features", "label", iterations, reg)
     return M.svm_scores(model, test, "features").select("urlid", "label", "margin", "prediction")
 
 
 def page_naive_bayes(spark: SparkSession, root: str, smoothing: float = 1.0) -> DataFrame:
+    """Held-out pages classified by multinomial naive Bayes on clamped features."""
     train, test = _split(_clamped(_clean(spark, root)), 0.9)
     model = M.naive_bayes(train, "features", "label", smoothing)
     return M.probability_scores(model, test, "features").select("urlid", "label", "prediction")
@@ -141,15 +150,18 @@ def _tree_query(spark, root, kind, **kw) -> DataFrame:
 
 def page_decision_tree(spark: SparkSession, root: str, max_depth: int = 5, max_bins: int = 32,
                        impurity: str = "gini") -> DataFrame:
+    """Held-out pages classified by a decision tree."""
     return _tree_query(spark, root, "tree", max_depth=max_depth, max_bins=max_bins, impurity=impurity)
 
 
 def page_random_forest(spark: SparkSession, root: str, trees: int = 20, max_depth: int = 5,
                        max_bins: int = 32) -> DataFrame:
+    """Held-out pages classified by a random forest."""
     return _tree_query(spark, root, "forest", trees=trees, max_depth=max_depth, max_bins=max_bins)
 
 
 def page_boosted_trees(spark: SparkSession, root: str, max_iter: int = 10) -> DataFrame:
+    """Held-out pages classified by gradient-boosted trees."""
     return _tree_query(spark, root, "boosted", max_iter=max_iter)
 
 
@@ -265,22 +277,27 @@ def scored_pages(pages: DataFrame) -> DataFrame:
 
 
 def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of thresholding the category score at 0.5 against the label."""
     return V.accuracy(scored_pages(_pages(spark, root)))
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points of the category score against the label."""
     return V.roc_curve(scored_pages(_pages(spark, root)), "score", "label")
 
 
 def binary_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Areas under the ROC and precision-recall curves of the category score."""
     return V.binary_auc(scored_pages(_pages(spark, root)), "score", "label")
 
 
 def best_f1_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """F1 at every category-score threshold and the best one."""
     return V.f1_by_threshold(scored_pages(_pages(spark, root)), "score", "label")
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Error metrics of the category score as a prediction of the label."""
     return V.regression_metrics(scored_pages(_pages(spark, root)), "score", "label")
 
 

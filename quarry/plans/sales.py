@@ -18,7 +18,7 @@ from quarry.models import classifiers as M
 from quarry.models import metrics as V
 from quarry.operators import aggregates as A
 from quarry.operators import cleaning as C
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.database import export_delimited
 from quarry.sources.files import read_lines
 from quarry.sources.tables import read_table
@@ -53,18 +53,22 @@ def _sales(spark, root) -> DataFrame:
 
 
 def impute_weight(df: DataFrame) -> DataFrame:
+    """Missing item weights replaced by the mean weight, with a flag."""
     return C.impute_mean(df, ["item_weight"], flag_suffix="_imputed")
 
 
 def impute_size(df: DataFrame) -> DataFrame:
+    """Missing (NULL or empty) outlet sizes filled from the outlet type."""
     return C.impute_by_group(df, "outlet_size", "outlet_type", SIZE_BY_TYPE)
 
 
 def replace_zero_visibility(df: DataFrame) -> DataFrame:
+    """Zero item visibility replaced by the mean visibility (zeros included in the mean)."""
     return C.replace_with_mean(df, "item_visibility", 0.0)
 
 
 def merge_labels(df: DataFrame) -> DataFrame:
+    """Item class from the identifier prefix and the canonical fat-content label."""
     return df.withColumns({"item_class": prefix_category("item_identifier", ITEM_CLASS),
                            "fat": canonical_label("item_fat_content", FAT_LABELS)})
 
@@ -90,6 +94,7 @@ def feature_array(df: DataFrame) -> DataFrame:
 
 
 def sales_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every sales row with its label and 19 prepared features."""
     rows = feature_array(prepared(_sales(spark, root)))
     return rows.select(*KEYS, F.col("item_outlet_sales").alias("label"), "features")
 
@@ -108,7 +113,7 @@ class SalesRun:
 def run_sales_model(sales: DataFrame, reg: float = 0.0) -> SalesRun:
     """Clean and encode all rows, fit least squares on rows with known sales, score the rest."""
     before = C.missing_counts(sales)
-    rows = feature_array(prepared(sales)).persist()
+    rows = cut_lineage(feature_array(prepared(sales)))
     after = C.missing_counts(rows.select(*sales.columns))
     train = rows.where(F.col("item_outlet_sales").isNotNull())
     model = M.linear_regression(train, "features", "item_outlet_sales", reg)
@@ -121,45 +126,55 @@ def run_sales_model(sales: DataFrame, reg: float = 0.0) -> SalesRun:
 
 
 def sales_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted sales of every row whose sales are unknown."""
     return run_sales_model(_sales(spark, root)).predictions
 
 
 def sales_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample deviation and extremes of each numeric sales column."""
     return A.describe(_sales(spark, root), NUMERIC)
 
 
 def sales_missing_counts(spark: SparkSession, root: str) -> DataFrame:
+    """NULL, empty and zero values per sales column."""
     return C.missing_counts(_sales(spark, root))
 
 
 def sales_frequency_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Value frequencies of every categorical sales column."""
     return A.frequency_tables(_sales(spark, root), CATEGORICAL, "rows")
 
 
 def sales_weight_impute(spark: SparkSession, root: str) -> DataFrame:
+    """Item weights with missing ones imputed, and which were."""
     out = impute_weight(_sales(spark, root))
     return out.select(*KEYS, "item_weight", F.col("item_weight_imputed").alias("imputed"))
 
 
 def outlet_size_impute(spark: SparkSession, root: str) -> DataFrame:
+    """Outlet sizes with missing ones filled from the outlet type."""
     return impute_size(_sales(spark, root)).select(*KEYS, "outlet_type", "outlet_size")
 
 
 def visibility_zero_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Item visibility with the zero sentinel replaced by the mean."""
     return replace_zero_visibility(_sales(spark, root)).select(*KEYS, "item_visibility")
 
 
 def sales_label_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Item class and canonical fat-content label of every row."""
     return merge_labels(_sales(spark, root)).select(*KEYS, "item_class", "fat")
 
 
 def sales_by_outlet_type(spark: SparkSession, root: str) -> DataFrame:
+    """Count, total and mean of the known sales per outlet type."""
     out = A.mean_by_key(_sales(spark, root), "outlet_type", "item_outlet_sales")
     return out.select("outlet_type", F.col("count").alias("sales_rows"),
                       F.col("total").alias("total_sales"), F.col("mean").alias("mean_sales"))
 
 
 def sales_labeled_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every sales row marked train (known sales) or score."""
     sales = _sales(spark, root)
     part = F.when(F.col("item_outlet_sales").isNotNull(), "train").otherwise("score")
     return sales.select(*KEYS, "item_outlet_sales", part.alias("part"))

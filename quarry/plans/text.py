@@ -44,21 +44,25 @@ def tokens_of(lines: DataFrame) -> DataFrame:
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences of every single-space token of the lines."""
     return tokens_of(lines).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 # ------------------------------------------------------------------ queries
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every document with its 0-based number."""
     return document_lines_of(_documents(spark, root))
 
 
 def grep_lines(spark: SparkSession, root: str, needle: str = GREP_NEEDLE,
                invert: bool = False) -> DataFrame:
+    """Lines containing ``needle`` literally (or, with ``invert``, lines without it)."""
     return R.grep_lines(document_lines_of(_documents(spark, root)), "line", needle, invert)
 
 
 def letter_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines containing a lower-case 'a' and lines containing a lower-case 'b'."""
     lines = document_lines_of(_documents(spark, root))
     return A.count_where(lines, {"lines_with_a": F.col("line").contains("a"),
                                  "lines_with_b": F.col("line").contains("b")})
@@ -84,11 +88,13 @@ def word_count_sorted(spark: SparkSession, root: str, output: str | None = None)
 
 
 def top_word(spark: SparkSession, root: str) -> DataFrame:
+    """The largest (occurrences, word) pair."""
     counts = word_counts(document_lines_of(_documents(spark, root)))
     return A.max_record(counts, ["occurrences", "word"])
 
 
 def text_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total lines, words, comma-separated fields and characters."""
     return A.text_totals(document_lines_of(_documents(spark, root)), "line")
 
 
@@ -98,6 +104,7 @@ def word_length_stats(spark: SparkSession, root: str, min_length: int = MIN_WORD
 
 
 def sum_numeric_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Count and exact sum of the integer tokens of all documents."""
     return A.sum_numeric_tokens(_documents(spark, root), "text")
 
 
@@ -106,11 +113,13 @@ def _terms(documents: DataFrame) -> DataFrame:
 
 
 def tf_idf_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Term frequency times inverse document frequency of every term of every document."""
     docs = _documents(spark, root).where(F.col("text").isNotNull())
     return E.tf_idf(_terms(docs), "doc_id", "term", docs)
 
 
 def hashed_term_counts(spark: SparkSession, root: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Term counts per document in hashed buckets of a fixed-size feature space."""
     docs = _documents(spark, root).where(F.col("text").isNotNull()).select(
         "doc_id", split_whitespace("text").alias("tokens"))
     return E.hashed_counts(docs, "doc_id", "tokens", num_features, "bucket", "count")
@@ -133,11 +142,13 @@ def _vectors(spark, root) -> DataFrame:
 
 
 def vector_normalize(spark: SparkSession, root: str, p: float = 2.0) -> DataFrame:
+    """Every embedding scaled to unit p-norm."""
     return _vectors(spark, root).select("vec_id", E.normalize("vector", p).alias("normalized"))
 
 
 def nearest_vectors(spark: SparkSession, root: str, query: int = QUERY_VECTOR,
                     k: int = NEIGHBOURS) -> DataFrame:
+    """The ``k`` embeddings most similar by cosine to one query embedding."""
     return E.nearest(_vectors(spark, root), "vec_id", "vector", query, k)
 
 

@@ -102,3 +102,26 @@ def test_perceptron_beats_majority(spark):
     majority = max(labels.count(x) for x in set(labels)) / len(labels)
     acc = sum(r.label == r.prediction for r in rows) / len(rows)
     assert acc >= majority - 0.05
+
+
+def test_hashed_tf_idf_matches_brute_force(spark):
+    # a small made-up corpus with a repeated term and a term in every document
+    docs = [(1, ["a", "b", "a"]), (2, ["a", "c"]), (3, ["d"]), (4, [])]
+    df = spark.createDataFrame(docs, "doc_id long, tokens array<string>")
+    from quarry.operators import features as E
+    got = {(r.doc_id, r.bucket): r.tf_idf for r in E.hashed_tf_idf(df, "doc_id", "tokens", 1 << 10).collect()}
+    n = len(docs)
+    buckets = {d: {} for d, _ in docs}
+    for d, toks in docs:
+        for t in toks:
+            b = _murmur3_32(t.encode("utf-8")) % (1 << 10)
+            buckets[d][b] = buckets[d].get(b, 0) + 1
+    dfreq = {}
+    for d in buckets.values():
+        for b in d:
+            dfreq[b] = dfreq.get(b, 0) + 1
+    want = {(d, b): c * math.log((n + 1) / (dfreq[b] + 1)) for d, bs in buckets.items() for b, c in bs.items()}
+    want = {k: v for k, v in want.items() if v != 0.0}
+    got = {k: v for k, v in got.items() if v != 0.0}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
