@@ -31,36 +31,17 @@ def _cols(order_by: Sequence[str | Column] | str | Column) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-MAX_BUCKETS = 100_000
+def _ranged(df: DataFrame, buckets: int | None, *order: Column) -> DataFrame:
+    """Range-partition on ``order``.
 
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    """Number of range buckets: given explicitly, or the plan's estimated size divided by
-    the advisory partition size (at least 1, at most ``MAX_BUCKETS``).
-
-    Small inputs then run as one bucket instead of many near-empty tasks, and
-    large ones get buckets of roughly the advisory size.
+    With ``buckets`` the count is fixed; otherwise Spark uses the session's
+    shuffle partitions and adaptive execution merges adjacent small ranges
+    up to the advisory partition size.  Merged partitions still hold
+    contiguous key ranges, so partition ids stay in key order.
     """
     if buckets:
-        return buckets
-    conf = df.sparkSession.conf
-    target = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return int(conf.get("spark.sql.shuffle.partitions", "200"))
-    return int(max(1, min(MAX_BUCKETS, -(-size // max(target, 1)))))
-
-
-def _bytes(text: str) -> int:
-    text = str(text).strip().lower()
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    for suffix in ("kb", "mb", "gb", "tb", "b", "k", "m", "g", "t"):
-        if text.endswith(suffix):
-            number = text[: -len(suffix)]
-            unit = units.get(suffix[0], 1)
-            return int(float(number) * unit)
-    return int(text)
+        return df.repartitionByRange(buckets, *order)
+    return df.repartitionByRange(*order)
 
 
 def with_index(df: DataFrame, order_by, index_col: str = "idx",
@@ -73,8 +54,7 @@ def with_index(df: DataFrame, order_by, index_col: str = "idx",
     inside the bucket.  With ``total_col`` the overall row count is attached.
     """
     order = _cols(order_by)
-    n = _bucket_count(df, buckets)
-    bucketed = df.repartitionByRange(n, *order).withColumn(_BUCKET, F.spark_partition_id())
+    bucketed = _ranged(df, buckets, *order).withColumn(_BUCKET, F.spark_partition_id())
     # Both branches start from the same range exchange, which Spark reuses.
     ranged = (bucketed.sortWithinPartitions(*order)
               .withColumn("_q_mid", F.monotonically_increasing_id()))
@@ -107,9 +87,8 @@ def running_sums(df: DataFrame, order_by, sums: dict[str, Column],
     """
     order = _cols(order_by)
     part = [F.col(p) for p in partition_by]
-    n = _bucket_count(df, buckets)
     names = list(sums)
-    ranged = df.repartitionByRange(n, *part, *order).withColumn(_BUCKET, F.spark_partition_id())
+    ranged = _ranged(df, buckets, *part, *order).withColumn(_BUCKET, F.spark_partition_id())
     for name, expr in sums.items():
         ranged = ranged.withColumn(f"_q_v_{name}", expr)
     frame = Window.partitionBy(_BUCKET, *part).orderBy(*order).rowsBetween(
