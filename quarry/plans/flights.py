@@ -182,6 +182,20 @@ def delay_by_departure_hour(spark: SparkSession, root: str) -> DataFrame:
         F.avg("delay").alias("mean_delay"))
 
 
+def route_delay_stats(spark: SparkSession, root: str, late_after: int = 15) -> DataFrame:
+    """Per directed route: trips, trips with a known delay, mean delay and the share of
+    known delays above ``late_after`` minutes."""
+    flights, airports = load(spark, root)
+    edges = enrich_trips(flights, airports)
+    known = F.col("delay").isNotNull()
+    return edges.groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count("delay").alias("timed"),
+        F.avg("delay").alias("mean_delay"),
+        F.try_divide(F.count_if(known & (F.col("delay") > late_after)).cast("double"),
+                     F.count("delay")).alias("late_share"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 TRIPS_SQL = """
@@ -282,3 +296,11 @@ DELAY_BY_DEPARTURE_HOUR_SQL = f"""
            CAST(count(*) FILTER (WHERE delay > 0) AS BIGINT) AS delayed, avg(delay) AS mean_delay
     FROM trips GROUP BY 1
 """
+
+ROUTE_DELAY_STATS_SQL = f"""
+    WITH trips AS ({TRIPS_SQL})
+    SELECT src, dst, CAST(count(*) AS BIGINT) AS trips, CAST(count(delay) AS BIGINT) AS timed,
+           avg(delay) AS mean_delay,
+           CASE WHEN count(delay) > 0 THEN count(*) FILTER (WHERE delay > 15) / count(delay) END AS late_share
+    FROM trips GROUP BY src, dst
+"""

@@ -164,6 +164,15 @@ def log_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
 
 
+def log_response_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and bytes served per log day and response code (unreadable codes under NULL)."""
+    fields = parse_fields(_logs(spark, root))
+    day = F.regexp_extract("file_name", r"_([0-9]{8})\.tsv$", 1)
+    return fields.groupBy(day.alias("day"), "response").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _A = f"file_name LIKE '%\\_{FIRST_DAY}.tsv' ESCAPE '\\'"
@@ -228,3 +237,9 @@ LOG_HOURLY_TRAFFIC_SQL = f"""
            CAST(count(DISTINCT host) AS BIGINT) AS hosts, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
     FROM ({LOG_FIELDS_PARSE_SQL}) GROUP BY 1
 """
+
+LOG_RESPONSE_CODES_SQL = f"""
+    SELECT regexp_extract(file_name, '_([0-9]{{8}})\\.tsv$', 1) AS day, response,
+           CAST(count(*) AS BIGINT) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+    FROM ({LOG_FIELDS_PARSE_SQL}) GROUP BY 1, 2
+"""

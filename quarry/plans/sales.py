@@ -187,6 +187,15 @@ def sales_null_token_export(spark: SparkSession, root: str, output: str | None =
     return read_lines(spark, output).select("value")
 
 
+def sales_by_item_class(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, rows with known sales and mean known sales per item class and fat label."""
+    merged = merge_labels(_sales(spark, root))
+    return merged.groupBy("item_class", "fat").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("item_outlet_sales").alias("sales_rows"),
+        F.avg("item_outlet_sales").alias("mean_sales"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _KEYS_SQL = "item_identifier, outlet_identifier"
@@ -277,3 +286,11 @@ SALES_FEATURES_SQL = f"""
             {", ".join(f"coalesce((fat = '{t}')::INT, 0)::DOUBLE" for t in FATS)}] AS features
     FROM p
 """
+
+SALES_BY_ITEM_CLASS_SQL = f"""
+    SELECT item_class, fat, CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(item_outlet_sales) AS BIGINT) AS sales_rows, avg(item_outlet_sales) AS mean_sales
+    FROM (SELECT m.*, s.item_outlet_sales FROM ({SALES_LABEL_MERGE_SQL}) m
+          JOIN outlet_sales s USING (item_identifier, outlet_identifier))
+    GROUP BY 1, 2
+"""

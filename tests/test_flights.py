@@ -22,6 +22,7 @@ CASES = [
     (P.airports_in_country_lines, P.AIRPORTS_IN_COUNTRY_LINES_SQL),
     (P.trips_with_origin_state, P.TRIPS_WITH_ORIGIN_STATE_SQL),
     (P.delay_by_departure_hour, P.DELAY_BY_DEPARTURE_HOUR_SQL),
+    (P.route_delay_stats, P.ROUTE_DELAY_STATS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (L.log_size_segments, L.LOG_SIZE_SEGMENTS_SQL),
     (L.log_file_inventory, L.LOG_FILE_INVENTORY_SQL),
     (L.log_hourly_traffic, L.LOG_HOURLY_TRAFFIC_SQL),
+    (L.log_response_codes, L.LOG_RESPONSE_CODES_SQL),
 ]
 
 

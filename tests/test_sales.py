@@ -18,6 +18,7 @@ CASES = [
     (S.sales_by_outlet_type, S.SALES_BY_OUTLET_TYPE_SQL),
     (S.sales_labeled_split, S.SALES_LABELED_SPLIT_SQL),
     (S.sales_features, S.SALES_FEATURES_SQL),
+    (S.sales_by_item_class, S.SALES_BY_ITEM_CLASS_SQL),
 ]
 
 
