@@ -64,3 +64,24 @@ def test_spool_ingest_resumes_without_loss_or_duplicates(spark, root, tmp_path):
     S.spool_ingest(spark, landing, out, ckpt, max_files=1)
     got = sorted(r.value for r in spark.read.text(out).collect())
     assert got == sorted(r.line for r in logs.collect())
+
+
+def test_stream_roll_by_size_matches_batch_segments(spark, tmp_path):
+    # made-up log files of known sizes, arriving in two waves
+    files = {"a.log": [f"a{i:03d} " + "x" * (i % 7) for i in range(40)],
+             "b.log": [f"b{i:03d} " + "é" * (i % 5) for i in range(30)],
+             "c.log": [f"c{i:03d}" for i in range(25)]}
+    landing, out, ckpt = tmp_path / "in", tmp_path / "out", tmp_path / "ckpt"
+    landing.mkdir()
+    for wave in (["a.log", "b.log"], ["c.log"]):
+        for name in wave:
+            (landing / name).write_text("\n".join(files[name]) + "\n", encoding="utf-8")
+        S.roll_stream_by_size(spark, str(landing), str(out), str(ckpt), max_bytes=100, max_files=1)
+    got = sorted((r.value, r.segment) for r in spark.read.text(str(out))
+                 .selectExpr("value", "cast(segment as long) segment").collect())
+    before, want = 0, []
+    for name in ["a.log", "b.log", "c.log"]:
+        for line in files[name]:
+            want.append((line, before // 100))
+            before += len(line.encode("utf-8")) + 1
+    assert got == sorted(want)
