@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import uniform_hash
 from quarry.operators.ordered import hash_split, with_index
 from quarry.operators.relational import sized_broadcast, top_k
+from quarry.session import cut_lineage
 
 
 def _c(col) -> Column:
@@ -211,14 +212,22 @@ def hashed_tf_idf(df: DataFrame, id_col: str, tokens_col: str, num_features: int
     return sparse_entries(weighted, id_col, "_q_tfidf", bucket_col, value_col)
 
 
-def tf_idf(terms: DataFrame, id_col: str, term_col: str, documents: DataFrame) -> DataFrame:
+def tf_idf(terms: DataFrame, id_col: str, term_col: str, documents: DataFrame,
+           store_counts: bool = False) -> DataFrame:
     """Raw count times ln((N + 1) / (df + 1)) for every term of every document.
 
     ``terms`` has one row per term occurrence; ``documents`` one row per
     document counted in N.  Counting (document, term) pairs first makes a
-    frequent term cost one row per document, not one per occurrence.
+    frequent term cost one row per document, not one per occurrence.  The
+    counts feed both the weights and the document frequencies; with
+    ``store_counts`` they are checkpointed once instead of being recomputed
+    from the terms (worth it when producing the terms is expensive).
     """
     tf = terms.groupBy(id_col, term_col).agg(F.count(F.lit(1)).alias("tf"))
+    if store_counts:
+        # both the weights and the document frequencies read the counts; storing them
+        # once avoids tokenizing the documents twice
+        tf = cut_lineage(tf)
     dfreq = tf.groupBy(term_col).agg(F.count(F.lit(1)).alias("_q_df"))
     n_docs = documents.agg(F.count(F.lit(1)).alias("_q_n"))
     idf = (dfreq.crossJoin(F.broadcast(n_docs))
