@@ -15,7 +15,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.scalar import uniform_hash
 from quarry.operators.ordered import hash_split, with_index
 from quarry.operators.relational import sized_broadcast, top_k
 from quarry.session import cut_lineage
@@ -269,4 +268,4 @@ synonyms = nearest
 __all__ = ["index_labels", "hashing_tf", "synonyms", "sparse_entries", "hashed_tf_idf", "index_values", "index_by_frequency", "one_hot", "indicator_columns",
            "assemble_features", "array_dims", "array_column_stats", "vector_stats", "standardize",
            "normalize", "dot", "nearest", "term_vectors", "hashed_counts", "tf_idf",
-           "word_vectors", "random_split", "to_vector", "uniform_hash"]
+           "word_vectors", "random_split", "to_vector"]

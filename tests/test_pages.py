@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.models import metrics as V
 from quarry.plans import pages as P
