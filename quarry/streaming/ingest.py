@@ -95,9 +95,10 @@ def roll_stream_by_size(spark: SparkSession, src: str, dst: str, checkpoint: str
                         wait: bool = True) -> StreamingQuery:
     """Roll the lines of newly arrived files into byte-size segments, batch by batch.
 
-    Lines are ordered by file, then by position in the file.  A line's segment
-    is floor(bytes of all earlier lines / max_bytes), counting every earlier
-    batch: each batch records its byte total in ``dst/_ledger``.  Output lands
+    Lines are ordered by arrival: batch by batch (the stream takes new files
+    oldest modification first), then by file and position inside a batch.  A
+    line's segment is floor(bytes of all earlier lines / max_bytes), counting
+    every earlier batch: each batch records its byte total in ``dst/_ledger``.  Output lands
     in ``dst/segment=<n>/batch_id=<b>``; a retried batch overwrites exactly its
     own partitions (dynamic partition overwrite), so nothing is duplicated.
     """

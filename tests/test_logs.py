@@ -73,9 +73,13 @@ def test_stream_roll_by_size_matches_batch_segments(spark, tmp_path):
              "c.log": [f"c{i:03d}" for i in range(25)]}
     landing, out, ckpt = tmp_path / "in", tmp_path / "out", tmp_path / "ckpt"
     landing.mkdir()
+    stamp = 1_700_000_000
     for wave in (["a.log", "b.log"], ["c.log"]):
         for name in wave:
-            (landing / name).write_text("\n".join(files[name]) + "\n", encoding="utf-8")
+            path = landing / name
+            path.write_text("\n".join(files[name]) + "\n", encoding="utf-8")
+            stamp += 60
+            os.utime(path, (stamp, stamp))
         S.roll_stream_by_size(spark, str(landing), str(out), str(ckpt), max_bytes=100, max_files=1)
     got = sorted((r.value, r.segment) for r in spark.read.text(str(out))
                  .selectExpr("value", "cast(segment as long) segment").collect())
