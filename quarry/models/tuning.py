@@ -9,7 +9,8 @@ stored rows and survives executor loss.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,16 @@ SWEEPS = {
     ("decision_tree_entropy", "max_depth"): (1, 2, 3, 4, 5, 10, 20),
 }
 MODELS = ("logistic_sgd", "linear_svm", "naive_bayes", "decision_tree")
+# Independent fits submitted at once; Spark runs their jobs side by side.
+PARALLEL_FITS = 4
+
+
+def in_parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
+    """Run independent fitting tasks from a small thread pool, results in task order."""
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda t: t(), tasks))
 
 
 def tune_logistic(train: DataFrame, valid: DataFrame, features: str = "features",
@@ -39,13 +50,16 @@ def tune_logistic(train: DataFrame, valid: DataFrame, features: str = "features"
     setting; returns rows (reg, intercept, elastic_net, rmse, best)."""
     train = M.with_vector(cut_lineage(train.select(features, label)), features)
     valid = M.with_vector(cut_lineage(valid.select(features, label)), features)
-    rows = []
-    for reg, intercept, en in grid:
-        model = M.LogisticRegression(featuresCol=M.VEC, labelCol=label, regParam=reg,
-                                     fitIntercept=intercept, elasticNetParam=en).fit(train)
-        err = model.transform(valid).agg(
-            F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2))).first()[0]
-        rows.append((float(reg), bool(intercept), float(en), float(err)))
+    def setting(reg, intercept, en):
+        def run():
+            model = M.LogisticRegression(featuresCol=M.VEC, labelCol=label, regParam=reg,
+                                         fitIntercept=intercept, elasticNetParam=en).fit(train)
+            err = model.transform(valid).agg(
+                F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2))).first()[0]
+            return (float(reg), bool(intercept), float(en), float(err))
+        return run
+
+    rows = in_parallel([setting(*g) for g in grid])
     best = min(range(len(rows)), key=lambda i: (rows[i][3], i))
     return [(*r, i == best) for i, r in enumerate(rows)]
 
@@ -145,19 +159,23 @@ def sweep_all(train: DataFrame, test: DataFrame, sweeps=None, features: str = "f
               label: str = "label") -> list[tuple]:
     """Every sweep point's train and test ROC AUC.
 
-    Inputs are cached once; all logistic points come from one lockstep run;
-    every scored set is evaluated by one grouped metric plan.
+    Inputs are checkpointed once; all logistic points come from one lockstep
+    run; the other fits run side by side; every scored set is evaluated by one
+    grouped metric plan.
     """
     sweeps = sweeps or SWEEPS
     train = cut_lineage(train.select(features, label))
     test = cut_lineage(test.select(features, label))
     scorers = _logistic_scorers(train, features, label, sweeps)
-    for (trainer, param), values in sweeps.items():
-        if trainer == "logistic_sgd":
-            continue
-        for v in values:
-            scorers[(trainer, param, float(v))] = _scorer(trainer, train, features, label,
-                                                          **{param: v})
+    keys = [(trainer, param, float(v)) for (trainer, param), values in sweeps.items()
+            if trainer != "logistic_sgd" for v in values]
+
+    def fit(key):
+        trainer, param, value = key
+        cast = int if param in ("max_depth", "iterations") else float
+        return lambda: _scorer(trainer, train, features, label, **{param: cast(value)})
+
+    scorers.update(zip(keys, in_parallel([fit(k) for k in keys])))
     frames = []
     for (trainer, param, value), score in scorers.items():
         for part, data in (("train", train), ("test", test)):
@@ -177,11 +195,14 @@ def compare_models(feature_sets: dict[str, DataFrame], models: Sequence[str] = M
     """Accuracy, PR AUC and ROC AUC of each model on each feature set, fitted and scored on
     the same rows; all scored sets are evaluated by one grouped metric plan."""
     stored = {name: cut_lineage(data.select(features, label)) for name, data in feature_sets.items()}
-    frames = []
-    for name, data in stored.items():
-        for model in models:
-            frames.append(_tagged(_scorer(model, data, features, label)(data), label,
-                                  model=model, feature_set=name))
+    pairs = [(name, model) for name in stored for model in models]
+
+    def fit(name, model):
+        return lambda: _scorer(model, stored[name], features, label)
+
+    scorers = in_parallel([fit(n, m) for n, m in pairs])
+    frames = [_tagged(score(stored[name]), label, model=model, feature_set=name)
+              for (name, model), score in zip(pairs, scorers)]
     metrics = grouped_metrics(_union(frames), ["model", "feature_set"])
     return [(model, name, *[metrics[(model, name)][m] for m in ("accuracy", "pr_auc", "roc_auc")])
             for name in feature_sets for model in models]
