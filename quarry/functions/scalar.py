@@ -117,21 +117,27 @@ def release_year(col: str | Column, default: int = 1900) -> Column:
 
 
 def packed_timestamp(col: str | Column, year: int = 2014) -> Column:
-    """Packed ``MMddHHmm`` text to a timestamp in ``year``; NULL when no valid minute.
+    """Packed ``MMddHHmm`` text to the UTC instant of that minute in ``year``.
 
-    Short text is left-padded with zeros (a lost leading zero), non-digits and
-    impossible dates such as 29 February 2014 give NULL.
+    Short text is left-padded with zeros (a lost leading zero); non-digits and
+    impossible dates such as 29 February 2014 give NULL.  The instant is built
+    in UTC explicitly, so it does not depend on the session time zone.
     """
     c = _c(col)
-    padded = F.lpad(c, 8, "0")
-    text = F.concat(F.lit(str(year)), padded)
-    ok = c.rlike(r"^[0-9]{1,8}$")
-    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyyMMddHHmm")))
+    p = F.lpad(c, 8, "0")
+    month, day, hour, minute = (F.substring(p, start, 2).cast("int") for start in (1, 3, 5, 7))
+    ts = F.try_make_timestamp(F.lit(year), month, day, hour, minute, F.lit(0), F.lit("UTC"))
+    return F.when(c.rlike(r"^[0-9]{1,8}$"), ts)
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """Hour of day (0-23) of a timestamp in UTC, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_seconds(_c(ts)) / 3600), F.lit(24)).cast("int")
 
 
 def hour_of_epoch(col: str | Column) -> Column:
     """Hour of day (UTC) of epoch seconds; 0 when missing."""
-    return F.coalesce(F.hour(F.timestamp_seconds(_c(col))), F.lit(0)).cast("int")
+    return F.coalesce(F.pmod(F.floor(_c(col) / 3600), F.lit(24)), F.lit(0)).cast("int")
 
 
 def time_of_day(hour: str | Column) -> Column:

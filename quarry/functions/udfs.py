@@ -23,7 +23,7 @@ SQL_FUNCTIONS = {
     "title_name": ("t STRING", "STRING",
                    "CASE WHEN t IS NULL THEN NULL ELSE regexp_extract(t, '^[^(]*', 0) END"),
     "hour_of_epoch": ("s BIGINT", "INT",
-                      "CAST(coalesce(hour(timestamp_seconds(s)), 0) AS INT)"),
+                      "CAST(coalesce(pmod(floor(s / 3600), 24), 0) AS INT)"),
     "time_of_day": ("h INT", "STRING",
                     "CASE WHEN h BETWEEN 7 AND 11 THEN 'morning' WHEN h BETWEEN 12 AND 13 THEN 'lunch' "
                     "WHEN h BETWEEN 14 AND 17 THEN 'afternoon' WHEN h BETWEEN 18 AND 22 THEN 'evening' "

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import aggregates as A
 from quarry.operators import graph as G
 from quarry.operators import relational as R
-from quarry.functions.scalar import packed_timestamp
+from quarry.functions.scalar import packed_timestamp, utc_hour
 from quarry.session import scratch_path
 from quarry.sources.files import write_lines, read_lines
 from quarry.sources.tables import read_table
@@ -176,7 +176,7 @@ def delay_by_departure_hour(spark: SparkSession, root: str) -> DataFrame:
     """
     flights, airports = load(spark, root)
     edges = enrich_trips(flights, airports)
-    return edges.groupBy(F.hour("localdate").alias("hour")).agg(
+    return edges.groupBy(utc_hour("localdate").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.col("delay") > 0).alias("delayed"),
         F.avg("delay").alias("mean_delay"))

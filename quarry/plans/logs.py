@@ -158,7 +158,8 @@ def log_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     counts ('-') add nothing to the total.
     """
     fields = parse_fields(_logs(spark, root))
-    return fields.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(
+    hour = F.timestamp_seconds(F.floor(F.col("time") / 3600) * 3600)
+    return fields.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("host").alias("hosts"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))

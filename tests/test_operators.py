@@ -196,3 +196,18 @@ def test_histograms(spark, n):
     assert len(h) == 17 and h[0].users == 2 * n and h[1].users == n and h[-1].users == n
     rel = A.histogram_relative(df, "a", 4).orderBy("bin").collect()
     assert abs(sum(r.share for r in rel) - 1.0) < 1e-12 and len(rel) == 4
+
+
+def test_time_helpers_ignore_session_zone(spark):
+    df = spark.createDataFrame([("1011230", 1388579400), ("02291200", None), ("12312359", 0)],
+                               "d string, e long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = df.select(F.unix_seconds(S.packed_timestamp("d")).alias("u"),
+                         S.utc_hour(S.packed_timestamp("d")).alias("h"),
+                         S.hour_of_epoch("e").alias("eh")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.u, r.h, r.eh) for r in rows] == [(1388579400, 12, 12), (None, None, 0),
+                                                 (1420070340, 23, 0)]
