@@ -53,6 +53,16 @@ def postcode_region_lookup(spark: SparkSession, root: str) -> DataFrame:
         "submitted_at", "space_name", "postcode", "prefix", "region")
 
 
+def members_per_region(spark: SparkSession, root: str) -> DataFrame:
+    """Responses, total members and mean founding year per region (unknown values ignored)."""
+    survey = read_table(spark, root, "makerspaces")
+    regions = read_table(spark, root, "postcode_regions")
+    return region_per_response(survey, regions).groupBy("region").agg(
+        F.count(F.lit(1)).alias("sites"),
+        F.coalesce(F.sum("members"), F.lit(0)).cast("long").alias("members"),
+        F.avg("founded_year").alias("mean_founded_year"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _REGION_ROWS_SQL = """
@@ -68,3 +78,12 @@ SITES_PER_REGION_SQL = f"""
 """
 
 POSTCODE_REGION_LOOKUP_SQL = _REGION_ROWS_SQL
+
+MEMBERS_PER_REGION_SQL = """
+    WITH m AS (SELECT *, split_part(postcode, ' ', 1) AS prefix FROM makerspaces
+               WHERE postcode IS NOT NULL AND postcode <> ''),
+    r AS (SELECT prefix, arg_max(region, line_no) AS region FROM postcode_regions GROUP BY prefix)
+    SELECT coalesce(r.region, 'Unknown') AS region, CAST(count(*) AS BIGINT) AS sites,
+           CAST(coalesce(sum(m.members), 0) AS BIGINT) AS members, avg(m.founded_year) AS mean_founded_year
+    FROM m LEFT JOIN r ON r.prefix = m.prefix GROUP BY 1
+"""

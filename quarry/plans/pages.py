@@ -266,6 +266,14 @@ def page_model_comparison(spark: SparkSession, root: str) -> DataFrame:
                                        "pr_auc double, roc_auc double")
 
 
+def category_label_share(spark: SparkSession, root: str) -> DataFrame:
+    """Pages and share labelled evergreen (label 1) per category ('?' is a category)."""
+    pages = _pages(spark, root)
+    return pages.groupBy(F.col("alchemy_category").alias("category")).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.avg(F.col("label").cast("double")).alias("evergreen_share"))
+
+
 # ------------------------------------------------------------ metrics of a scored set
 
 def scored_pages(pages: DataFrame) -> DataFrame:
@@ -401,3 +409,9 @@ REGRESSION_METRICS_SQL = f"""
            avg((score - m) ^ 2) AS explained_variance
     FROM s, m
 """
+
+CATEGORY_LABEL_SHARE_SQL = """
+    SELECT alchemy_category AS category, CAST(count(*) AS BIGINT) AS pages,
+           avg(CAST(label AS DOUBLE)) AS evergreen_share
+    FROM page_features GROUP BY alchemy_category
+"""

@@ -17,6 +17,7 @@ CASES = [
     (hr.department_headcount, hr.DEPARTMENT_HEADCOUNT_SQL),
     (makers.sites_per_region, makers.SITES_PER_REGION_SQL),
     (makers.postcode_region_lookup, makers.POSTCODE_REGION_LOOKUP_SQL),
+    (makers.members_per_region, makers.MEMBERS_PER_REGION_SQL),
     (orders.orders_with_items, orders.ORDERS_WITH_ITEMS_SQL),
     (orders.orders_without_items, orders.ORDERS_WITHOUT_ITEMS_SQL),
     (orders.max_price_by_year, orders.MAX_PRICE_BY_YEAR_SQL),

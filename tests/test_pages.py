@@ -22,6 +22,7 @@ CASES = [
     (P.binary_auc, P.BINARY_AUC_SQL),
     (P.best_f1_threshold, P.BEST_F1_THRESHOLD_SQL),
     (P.regression_metrics, P.REGRESSION_METRICS_SQL),
+    (P.category_label_share, P.CATEGORY_LABEL_SHARE_SQL),
 ]
 
 
