@@ -90,6 +90,10 @@ def f1_by_threshold(df: DataFrame, score: str = "score", label: str = "label") -
                     (F.col("threshold") == F.col("_q_best.threshold")).alias("best")))
 
 
+# The same operation under the name used for choosing a decision threshold.
+best_threshold = f1_by_threshold
+
+
 def regression_metrics(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
     """MSE, RMSE, R squared and explained variance = mean((prediction - mean(label))^2)."""
     mean = df.agg(F.avg(label).alias("_q_m"))
