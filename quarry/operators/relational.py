@@ -166,7 +166,10 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataF
     chunks = df.where(n > 0).withColumn("_q_chunk", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_q_chunk") * chunk)
-    spread = chunks.withColumn("_q_size", size).repartition("_q_chunk", *cols)
+    # An explicit partition count: the chunk table is tiny before expansion, and
+    # adaptive execution would otherwise merge it into a single task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = chunks.withColumn("_q_size", size).repartition(tasks, "_q_chunk", *cols)
     return (spread.withColumn("_q_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_q_size"))))
             .select(*cols))
 

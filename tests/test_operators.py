@@ -211,3 +211,34 @@ def test_time_helpers_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [(r.u, r.h, r.eh) for r in rows] == [(1388579400, 12, 12), (None, None, 0),
                                                  (1420070340, 23, 0)]
+
+
+def test_sized_broadcast_falls_back_beyond_the_bound(spark):
+    import contextlib
+    import io
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+
+    def plan(df):
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            df.explain()
+        return buffer.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = plan(big.join(R.sized_broadcast(small, max_rows=10), "k"))
+        unhinted = plan(big.join(R.sized_broadcast(small, max_rows=2), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in unhinted
+
+
+def test_replicate_rows_spreads_a_hot_row(spark):
+    df = spark.createDataFrame([("hot", 250_000), ("cold", 3), ("none", 0)], "w string, n long")
+    out = R.replicate_rows(df, "n", chunk=100_000)
+    counts = {r.w: r["count"] for r in out.groupBy("w").count().collect()}
+    assert counts == {"hot": 250_000, "cold": 3}
+    tasks = out.where("w = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
