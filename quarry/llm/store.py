@@ -1,0 +1,22 @@
+"""Intermediate tables in the shared folder of a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quarry.session import scratch_path
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` below the shared checkpoint folder and return a reader of the files.
+
+    What is read several times is then computed once, and survives the loss of executors.
+    The files go when this Spark application ends.
+    """
+    spark = table.sparkSession
+    path = scratch_path(spark, name)
+    table.write.parquet(path)
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
+    return spark.read.schema(table.schema).parquet(path)
