@@ -148,7 +148,10 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets whose similarity reaches ``percent``, as (a, b)."""
+    """Those of the pairs (a, b) of sets whose similarity reaches ``percent``, as (a, b).
+
+    Only pairs whose sketches are close enough are compared on their texts.
+    """
 
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -159,8 +162,17 @@ def _linked(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> Da
             out.append(100 * common >= percent * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
-    side = lambda name: bodies.select(F.col("set").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
+    @F.arrow_udf("bigint")
+    def apart(one: pa.Array, other: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(len(c), SKETCH_BITS // 64) for c in (one, other))
+        return pa.array(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return bodies.select(F.col("set").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    near = pairs.join(side("a", "size", "bits"), "a").join(side("b", "size", "bits"), "b").where(
+        apart("bits_a", "bits_b") * (100 + percent) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    return near.join(side("a", "text"), "a").join(side("b", "text"), "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -229,7 +241,7 @@ def _close_pairs(percent: int):
     return close
 
 
-def _open_pairs(cells: DataFrame, bodies: DataFrame, roots: DataFrame, words: int, percent: int) -> DataFrame:
+def _open_pairs(cells: DataFrame, bodies: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets that share a cell, are not yet connected and pass the sketch filter.
 
     Linked sets of sizes m and n differ in at most (1 - s) / (1 + s) * (m + n) n-grams, and
@@ -238,18 +250,13 @@ def _open_pairs(cells: DataFrame, bodies: DataFrame, roots: DataFrame, words: in
     is never compared with itself.
     """
 
-    @F.arrow_udf("binary")
-    def bits(texts: pa.Array) -> pa.Array:
-        return pa.array([parity_bits(ngram_set(t, words)) for t in as_bytes(texts)], pa.binary())
-
-    sketched = bodies.select("set", "size", bits("text").alias("bits"))
     placed = stored(cells.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
         "key", "set", F.coalesce("root", "set").alias("root")), "placed-cells")
     groups = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
     mixed = groups.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"),
                                       F.count("*").alias("roots"), F.sum("n").alias("n")).where("roots > 1")
     block = F.pmod(F.xxhash64("set"), F.ceil(F.col("n") / BLOCK_SETS))
-    blocks = stored(placed.join(mixed, "key").join(sketched, "set")
+    blocks = stored(placed.join(mixed, "key").join(bodies.select("set", "size", "bits"), "set")
                     .groupBy("key", (F.col("root") == F.col("main")).alias("is_main"), block.alias("block"))
                     .agg(F.collect_list(F.struct("set", "size", "root", "bits")).alias("sets")), "cell-blocks")
     side = lambda n: blocks.select("key", *[F.col(c).alias(f"{c}_{n}") for c in ("is_main", "block", "sets")])
@@ -273,13 +280,18 @@ def near_duplicate_groups(documents: DataFrame, words: int, percent: int, doc_id
     cells = stored(_sketches(texts.where("id IS NOT NULL"), words, percent)
                    .select("key", "set", F.min("set").over(cell).alias("low"), F.max("set").over(cell).alias("high"))
                    .where("low < high").select("key", "set").distinct(), "shared-cells")
+
+    @F.arrow_udf("binary")
+    def bits(bodies: pa.Array) -> pa.Array:
+        return pa.array([parity_bits(ngram_set(t, words)) for t in as_bytes(bodies)], pa.binary())
+
     wanted = nodes.join(cells.select("set").distinct(), "set").select("set", "size", "source.*")
-    bodies = stored(texts.join(wanted, ["id", "body"]).dropDuplicates(["id", "body"]).select("set", "size", "text"),
-                    "candidate-texts")
+    bodies = stored(texts.join(wanted, ["id", "body"]).dropDuplicates(["id", "body"]).select(
+        "set", "size", "text", bits("text").alias("bits")), "candidate-texts")
 
     links = stored(_linked(_stars(cells), bodies, words, percent), "verified-links")
     roots = connected_components(links)
-    open_pairs = _open_pairs(cells, bodies, roots, words, percent)
+    open_pairs = _open_pairs(cells, bodies, roots, percent)
     more = stored(_linked(open_pairs, bodies, words, percent), "further-links")
     if not more.isEmpty():
         roots = connected_components(more.union(roots))
