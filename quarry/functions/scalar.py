@@ -39,11 +39,13 @@ def poisson_thresholds(mean: float, tail: float = 1e-15) -> tuple[list[tuple[flo
     A uniform value below the first bound maps to 0, below the next to 1, and
     so on; values past the last bound map to the returned top count.
     """
+    if mean > 700:
+        raise ValueError("a Poisson mean above 700 has no exact table; add up several smaller draws")
     cuts = []
     p = math.exp(-mean)
     acc = p
     k = 0
-    while acc < 1.0 - tail and k < 1000:
+    while acc < 1.0 - tail and k < 10 * mean + 100:
         cuts.append((acc, k))
         k += 1
         p = p * mean / k
@@ -71,7 +73,7 @@ def split_lines(text: str | Column) -> Column:
     t = _c(text)
     parts = F.split(t, LINE_BREAK, -1)
     trimmed = F.slice(parts, F.lit(1), F.size(parts) - 1)
-    return F.when(t.rlike(r"[\r\n]$"), trimmed).otherwise(parts)
+    return F.when(t.rlike(r"[\r\n]\z"), trimmed).otherwise(parts)
 
 
 def split_spaces(line: str | Column) -> Column:
@@ -127,7 +129,7 @@ def packed_timestamp(col: str | Column, year: int = 2014) -> Column:
     p = F.lpad(c, 8, "0")
     month, day, hour, minute = (F.substring(p, start, 2).cast("int") for start in (1, 3, 5, 7))
     ts = F.try_make_timestamp(F.lit(year), month, day, hour, minute, F.lit(0), F.lit("UTC"))
-    return F.when(c.rlike(r"^[0-9]{1,8}$"), ts)
+    return F.when(c.rlike(r"^[0-9]{1,8}\z"), ts)
 
 
 def utc_hour(ts: str | Column) -> Column:
@@ -191,8 +193,9 @@ def coerce_double(col: str | Column, fill: float | None = 0.0) -> Column:
     """Strip double quotes and parse as double.
 
     Missing markers such as '?', empty text, NULL and anything else that is no
-    number give ``fill`` (NULL when ``fill`` is None).
+    finite number give ``fill`` (NULL when ``fill`` is None).
     """
     text = F.replace(_c(col).cast("string"), F.lit('"'), F.lit(""))
     value = text.try_cast("double")
+    value = F.when(F.abs(value) < float("inf"), value)
     return value if fill is None else F.coalesce(value, F.lit(float(fill)))

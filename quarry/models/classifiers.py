@@ -74,7 +74,8 @@ def _gradient_sums(df: DataFrame, features: str, label: str, dims: int,
     rows = (df.select(features, label).crossJoin(F.broadcast(_weights_frame(df, weights)))
             .select(features, label, F.explode("_q_runs").alias("_q_r")))
     err = sigmoid(dot(F.col(features), F.col("_q_r.w"))) - F.col(label)
-    grad = array_to_vector(F.transform(features, lambda v: v * err))
+    # A lambda over the one error keeps Spark from computing it again for each feature.
+    grad = array_to_vector(F.transform(F.array(err), lambda e: F.transform(features, lambda v: v * e))[0])
     means = (rows.select(F.col("_q_r.k").alias("k"), grad.alias("_q_g")).groupBy("k")
              .agg(Summarizer.mean(F.col("_q_g")).alias("_q_m")).collect())
     found = {r["k"]: list(r["_q_m"]) for r in means}

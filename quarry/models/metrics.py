@@ -49,8 +49,8 @@ def roc_curve(df: DataFrame, score: str = "score", label: str = "label") -> Data
     spark = df.sparkSession
     counts = score_counts(df, score, label)
     inner = counts.select(F.col("pos").cast("int").alias("point"), F.col("threshold"),
-                          (F.col("fp") / F.col("N")).alias("fpr"),
-                          (F.col("tp") / F.col("P")).alias("tpr"))
+                          F.try_divide("fp", "N").alias("fpr"),
+                          F.try_divide("tp", "P").alias("tpr"))
     n_points = counts.agg(F.count(F.lit(1)).cast("int").alias("_q_m"))
     start = spark.createDataFrame([(0, None, 0.0, 0.0)],
                                   "point int, threshold double, fpr double, tpr double")
@@ -66,15 +66,15 @@ def binary_auc(df: DataFrame, score: str = "score", label: str = "label",
 
     The PR curve starts at (0, precision at the first threshold).  With
     ``group`` many scored sets (for example every point of a parameter sweep)
-    are evaluated by one plan.
+    are evaluated by one plan.  An area that one class alone leaves undefined is NULL.
     """
     c = score_counts(df, score, label, group)
-    roc_piece = ((F.col("fp") - F.col("fp0")) / F.col("N")) * \
-                ((F.col("tp") + F.col("tp0")) / F.col("P")) / 2
+    roc_piece = F.try_divide(F.col("fp") - F.col("fp0"), F.col("N")) * \
+                F.try_divide(F.col("tp") + F.col("tp0"), F.col("P")) / 2
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     prec0 = F.when(F.col("tp0") + F.col("fp0") == 0, prec).otherwise(
         F.col("tp0") / (F.col("tp0") + F.col("fp0")))
-    pr_piece = ((F.col("tp") - F.col("tp0")) / F.col("P")) * (prec + prec0) / 2
+    pr_piece = F.try_divide(F.col("tp") - F.col("tp0"), F.col("P")) * (prec + prec0) / 2
     return c.groupBy(*group).agg(F.sum(roc_piece).alias("roc_auc"), F.sum(pr_piece).alias("pr_auc"))
 
 
@@ -104,5 +104,5 @@ def regression_metrics(df: DataFrame, prediction: str = "prediction", label: str
                 F.sum((F.col(label) - F.col("_q_m")) ** 2).alias("_q_sst"),
                 F.avg((F.col(prediction) - F.col("_q_m")) ** 2).alias("explained_variance"))
     return agg.select("mse", F.sqrt("mse").alias("rmse"),
-                      (F.lit(1.0) - F.col("_q_sse") / F.col("_q_sst")).alias("r2"),
+                      (F.lit(1.0) - F.try_divide("_q_sse", "_q_sst")).alias("r2"),
                       "explained_variance")

@@ -135,7 +135,9 @@ def normalize(col: str | Column, p: float = 2.0) -> Column:
     else:
         total = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.pow(F.abs(x), F.lit(p)))
         norm = F.pow(total, F.lit(1.0 / p))
-    return F.transform(a, lambda x: F.when(norm == 0.0, F.lit(0.0)).otherwise(x / norm))
+    # A lambda over the one norm keeps Spark from computing it again for each element.
+    return F.transform(F.array(norm), lambda n: F.transform(
+        a, lambda x: F.when(n == 0.0, F.lit(0.0)).otherwise(x / n)))[0]
 
 
 def dot(a: str | Column, b: str | Column) -> Column:

@@ -5,7 +5,8 @@ single task.  The helpers here give global positions and running sums without
 that bottleneck:
 
 * rows are range-partitioned on the ordering (Spark samples the bounds, so the
-  buckets are balanced), sorted inside each bucket and numbered there;
+  buckets are balanced), numbered inside each bucket and stored once, so that
+  every later step sees the same buckets;
 * the per-bucket row counts or sums (one row per bucket, a proven bound) are
   turned into offsets and broadcast back.
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import uniform_hash
+from quarry.session import stored
 
 _BUCKET = "_q_bucket"
 
@@ -50,15 +52,15 @@ def with_index(df: DataFrame, order_by, index_col: str = "idx",
 
     Rows that tie on every ordering column receive adjacent positions in an
     arbitrary order, so callers order by a unique key or by every column.
-    The plan is one range shuffle; positions are bucket offset + position
-    inside the bucket.  With ``total_col`` the overall row count is attached.
+    One range shuffle writes the sorted rows to the shared scratch folder;
+    positions are bucket offset + position inside the bucket, both read from
+    that copy.  With ``total_col`` the overall row count is attached.
     """
     order = _cols(order_by)
-    bucketed = _ranged(df, buckets, *order).withColumn(_BUCKET, F.spark_partition_id())
-    # Both branches start from the same range exchange, which Spark reuses.
-    ranged = (bucketed.sortWithinPartitions(*order)
-              .withColumn("_q_mid", F.monotonically_increasing_id()))
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_q_cnt"))
+    ranged = stored(_ranged(df, buckets, *order).sortWithinPartitions(*order)
+                    .withColumn("_q_mid", F.monotonically_increasing_id())
+                    .withColumn(_BUCKET, F.shiftright("_q_mid", 33).cast("int")), "index")
+    counts = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_q_cnt"))
     w = Window.orderBy(_BUCKET)
     offsets = counts.select(
         _BUCKET,
@@ -91,6 +93,7 @@ def running_sums(df: DataFrame, order_by, sums: dict[str, Column],
     ranged = _ranged(df, buckets, *part, *order).withColumn(_BUCKET, F.spark_partition_id())
     for name, expr in sums.items():
         ranged = ranged.withColumn(f"_q_v_{name}", expr)
+    ranged = stored(ranged, "running-sums")
     frame = Window.partitionBy(_BUCKET, *part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     within = ranged

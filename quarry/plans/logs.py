@@ -107,10 +107,15 @@ def log_sample_with_replacement(spark: SparkSession, root: str, fraction: float
         F.col("line").alias("value"))
 
 
+#: Seconds since 1970 from year 1 to the end of year 9999; other times are unreadable.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
+
 def parse_fields(logs: DataFrame) -> DataFrame:
     """Split non-header lines on tabs into typed fields; bad or missing fields give NULL."""
     parts = F.split(F.col("line"), "\t", -1)
-    time = F.get(parts, 2).try_cast("long")
+    seconds = F.get(parts, 2).try_cast("long")
+    time = F.when(seconds.between(*EPOCH_RANGE), seconds)
     return logs.where(~header_line()).select(
         "file_name", "line_no",
         F.get(parts, 0).alias("host"), F.get(parts, 1).alias("logname"),

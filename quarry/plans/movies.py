@@ -9,7 +9,7 @@ table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import (hour_of_epoch, release_year, split_spaces,
@@ -212,14 +212,13 @@ def ratings_bernoulli_sample(spark: SparkSession, root: str, fraction: float = S
                              seed: int = SAMPLE_SEED) -> DataFrame:
     """Keep each rating event with probability ``fraction``, reproducibly.
 
-    Each stored row is identified by its file and its position in that file,
-    so exact repeats draw independently and the sample does not depend on
-    how Spark splits the files.
+    A row is identified by its values and its number among exact repeats, so
+    repeats draw independently and the sample does not depend on how the
+    table is stored.
     """
-    rows = _ratings(spark, root).select(
-        *RATING_COLUMNS, F.col("_metadata.file_name").alias("_q_file"),
-        F.col("_metadata.row_index").alias("_q_row"))
-    return R.sample_rows(rows, fraction, seed, key=["_q_file", "_q_row"]).select(*RATING_COLUMNS)
+    repeat = F.row_number().over(Window.partitionBy(*RATING_COLUMNS).orderBy(*RATING_COLUMNS))
+    rows = _ratings(spark, root).select(*RATING_COLUMNS, repeat.alias("_q_repeat"))
+    return R.sample_rows(rows, fraction, seed, key=[*RATING_COLUMNS, "_q_repeat"]).select(*RATING_COLUMNS)
 
 
 def ratings_per_genre(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/scratch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(table, name: str):
+    """Write ``table`` below the shared checkpoint folder and return a reader of the files.
+
+    What is read several times is then computed once, and survives the loss of executors.
+    The files go when this Spark application ends.
+    """
+    spark = table.sparkSession
+    path = scratch_path(spark, name)
+    table.write.parquet(path)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python code can open a local path."""
     if path.startswith("file://"):
@@ -123,5 +137,5 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
-__all__ = ["build_session", "checkpoint_dir", "cut_lineage", "scratch_path", "local_path",
+__all__ = ["build_session", "checkpoint_dir", "cut_lineage", "scratch_path", "stored", "local_path",
            "path_exists", "list_files", "DEFAULT_CONF"]

@@ -79,8 +79,8 @@ def write_lines(df: DataFrame, path: str, cols: Sequence[str], sep: str = ", ",
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
               mode: str = "overwrite") -> str:
-    """Export as CSV; ``single_file`` funnels the result through one task."""
-    out = df.coalesce(1) if single_file else df
+    """Export as CSV; ``single_file`` writes one file, and only the write is a single task."""
+    out = df.repartition(1) if single_file else df
     out.write.mode(mode).option("header", header).csv(path)
     return path
 
