@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ from quarry.llm.columns import sha256_hex
 from quarry.sources.tables import read_table
 
 
+#: Words and fragments that one Python worker remembers.
+CHUNKS, FRAGMENTS = 150_000, 50_000
+
+
 class FragmentEncoder:
     """Encodes texts with a tokenizers file whose model is BPE with a mark for word ends."""
 
@@ -45,10 +50,13 @@ class FragmentEncoder:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         bodies = [token.removesuffix(self.suffix) for token in model["vocab"] if token not in special]
         self.joined = {pair for body in bodies for pair in zip(body, body[1:])}
-        self.names = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.fragment = Remembered(lambda f: tuple(t.id for t in self.inner.tokenize(f)))
-        self.last_fragment = Remembered(lambda f: tuple(t.id for t in self.final.tokenize(f)))
-        self.chunk = Remembered(self._chunk)
+        known = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.names = np.empty(max(known.values()) + 1, object)
+        for token, i in known.items():
+            self.names[i] = token
+        self.fragment = Remembered(lambda f: tuple(t.id for t in self.inner.tokenize(f)), FRAGMENTS)
+        self.last_fragment = Remembered(lambda f: tuple(t.id for t in self.final.tokenize(f)), FRAGMENTS)
+        self.chunk = Remembered(self._chunk, CHUNKS)
 
     def fragments(self, word: str) -> list[str]:
         """``word`` cut between all neighbours that no token holds side by side."""
@@ -75,13 +83,13 @@ class FragmentEncoder:
         return tuple(i for part in self.special_pattern.split(chunk) if part
                      for i in ([self.special[part]] if part in self.special else self._plain(part)))
 
-    def encode(self, text: bytes) -> list[int]:
+    def encode(self, text: bytes) -> np.ndarray:
         """Tokens of a text in UTF-8; no token holds white space, so it is a cut as well."""
-        return list(chain.from_iterable(map(self.chunk.__getitem__, text.split())))
+        return np.fromiter(chain.from_iterable(map(self.chunk.__getitem__, text.split())), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens' own texts joined by spaces, as for any tokenizer without a decoder."""
-        return " ".join(map(self.names.__getitem__, ids))
+        return " ".join(self.names[ids].tolist())
 
 
 @lru_cache(maxsize=2)
@@ -108,7 +116,8 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = fragment_encoder(tokenizer_file)
         for rows in batches:
-            yield pa.array([encoder.decode(r or []) for r in rows.to_pylist()], pa.string())
+            ids, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+            yield pa.array([encoder.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decoded(ids)
 
