@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-#: Distinct words remembered by one Python worker; beyond it the memory starts afresh.
+#: Distinct words remembered by one Python worker.
 REMEMBERED = 400_000
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -25,16 +25,24 @@ def lower_ascii(text: bytes) -> bytes:
 
 
 class Remembered(dict):
-    """A function of one argument that keeps its latest results within a bound."""
+    """A function of one argument that keeps its latest results within a bound.
+
+    Results are held in two halves.  When the newer one is full it becomes the older one, and
+    what is asked for again moves back, so frequent arguments are never forgotten.
+    """
 
     def __init__(self, function: Callable, limit: int = REMEMBERED):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.half, self.older = function, limit // 2, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.function(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        self[key] = value
         return value
 
 
@@ -70,8 +78,8 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
             width *= 2
 
 
-def in_parts(texts: list[bytes], limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts that hold about ``limit`` bytes, one longer text at least."""
+def in_parts(texts: list[Sized], limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts that hold about ``limit`` bytes or tokens, one longer text at least."""
     start, size = 0, 0
     for i, text in enumerate(texts):
         if size and size + len(text) > limit:
