@@ -8,8 +8,8 @@ neighbours form a chain; and nodes with equal digits or letters, however far apa
 a potential that favours one label for all.  Loopy message passing settles the labels.
 
 Equal nodes exchange messages through one hub, so their number costs linear time.  The
-potentials of shapes are estimated from the documents themselves, on a bounded sample in
-which the patterns serve as labels.  Spans found by pattern always stay.
+potentials of shapes are estimated from all the documents themselves, in which the patterns
+serve as labels.  Spans found by pattern always stay.
 
 NULL and empty texts have no spans.  Every text is labelled on its own.
 """
@@ -30,8 +30,8 @@ from quarry.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 OTHER = len(KINDS)
-#: Documents that the potentials are estimated on at most.
-FIT_ROWS = 20_000
+#: Digit groups of this length or longer share one shape, so the table of shapes is bounded.
+LONGEST_SHAPE = 24
 #: Log-potential of two equal nodes with one label, and of two neighbours in the chain.
 SAME, NEXT = 12.0, 0.2
 ROUNDS = 6
@@ -104,7 +104,7 @@ def _nodes(text: str, known: list[Span]) -> list[tuple[int, int, int, str, str]]
 
 def _shape(body: str) -> str:
     """Digits of a group, and whether it is written in parts."""
-    return f"{len(_DIGITS.sub('', body))}{'parts' if _DIGITS.search(body) else ''}"
+    return f"{min(len(_DIGITS.sub('', body)), LONGEST_SHAPE)}{'parts' if _DIGITS.search(body) else ''}"
 
 
 def _tie(key: str) -> str:
@@ -159,13 +159,12 @@ def personal_spans(text: str, shapes: dict[str, list[float]]) -> list[tuple[int,
     return sorted(spans)
 
 
-def fit_shapes(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", rows: int = FIT_ROWS) -> dict[str, list[float]]:
-    """Log-potentials of the kinds for digit groups of each shape, from up to ``rows`` documents.
+def fit_shapes(documents: DataFrame, text: str = "text") -> dict[str, list[float]]:
+    """Log-potentials of the kinds for digit groups of each shape, counted over all documents.
 
     They follow the shares of the kinds among the groups of a shape that patterns know.  By
     its shape alone a group is never personal data: together the kinds get ``BY_SHAPE``, and
-    it takes an equal node with a known label to outweigh the rest.  The sample are the
-    documents with the smallest hash of their id.
+    it takes an equal node with a known label to outweigh the rest.
     """
 
     @F.arrow_udf("map<string,int>")
@@ -178,8 +177,7 @@ def fit_shapes(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
             out.append(list(Counter(f"{shape}:{kind}" for shape, kind in groups).items()))
         return pa.array(out, pa.map_(pa.string(), pa.int32()))
 
-    sample = documents.select(doc_id, text).orderBy(F.xxhash64(doc_id), doc_id).limit(rows) if rows else documents
-    counts = sample.select(F.explode(counted(text))).groupBy("key").agg(F.sum("value").alias("n")).collect()
+    counts = documents.select(F.explode(counted(text))).groupBy("key").agg(F.sum("value").alias("n")).collect()
     table = defaultdict(lambda: np.full(len(KINDS), 0.5))
     for row in counts:
         shape, _, kind = row["key"].partition(":")
