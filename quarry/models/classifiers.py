@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.features import dot
-from quarry.operators.relational import sized_broadcast
 
 VEC = "_q_vec"
 
@@ -227,7 +226,7 @@ def perceptron(train: DataFrame, test: DataFrame, features: str, label: str,
     classes = train.select(label).distinct()
     from quarry.operators.ordered import with_index
     index = with_index(classes, [label], "_q_cls")
-    index = sized_broadcast(index.select(label, F.col("_q_cls").cast("double")), 100_000)
+    index = index.select(label, F.col("_q_cls").cast("double"))
     n_classes = index.count()
     dims = len(train.select(features).first()[0])
     layers = [dims, *hidden, int(n_classes)]

@@ -287,5 +287,5 @@ def count_by_region(df: DataFrame, postcode: str, regions: DataFrame, prefix_col
     with_prefix = df.withColumn("_q_prefix", postcode_prefix(postcode)).where(
         F.col("_q_prefix").isNotNull())
     named = lookup(with_prefix, regions, prefix_col, region_col, "_q_prefix", default, order_by,
-                   out_col="region", max_rows=100_000)
+                   out_col="region")
     return named.groupBy("region").agg(F.count(F.lit(1)).alias("sites"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ordered import hash_split, with_index
-from quarry.operators.relational import sized_broadcast, top_k
+from quarry.operators.relational import top_k
 from quarry.session import cut_lineage
 
 
@@ -24,8 +24,7 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def index_values(df: DataFrame, col: str, index_col: str = "index",
-                 max_broadcast: int = 1_000_000) -> DataFrame:
+def index_values(df: DataFrame, col: str, index_col: str = "index") -> DataFrame:
     """Dictionary from each distinct non-null value to its 0-based rank in ascending order."""
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
     return with_index(distinct, [col], index_col).select(col, index_col)
@@ -40,16 +39,15 @@ def index_by_frequency(df: DataFrame, col: str, index_col: str = "index",
 
 
 def one_hot(df: DataFrame, col: str, index_col: str = "index", out_col: str = "one_hot",
-            categories: DataFrame | None = None, max_broadcast: int = 100_000) -> DataFrame:
+            categories: DataFrame | None = None) -> DataFrame:
     """One 0/1 indicator per category (none dropped); NULL or unlisted gives all zeros.
 
     Categories default to the distinct values of ``col`` in ascending order.
-    The category table is broadcast when its size check passes.
     """
     index = categories if categories is not None else index_values(df, col, index_col)
     index = index.select(F.col(col).alias("_q_cat"), F.col(index_col).cast("int").alias(index_col))
     size = index.agg(F.count(F.lit(1)).cast("int").alias("_q_n"))
-    joined = (df.join(sized_broadcast(index, max_broadcast), F.col(col) == F.col("_q_cat"), "left")
+    joined = (df.join(index, F.col(col) == F.col("_q_cat"), "left")
               .crossJoin(F.broadcast(size)))
     vec = F.transform(F.array_repeat(F.lit(0.0), F.col("_q_n")),
                       lambda x, i: F.when(i == F.col(index_col), F.lit(1.0)).otherwise(x))

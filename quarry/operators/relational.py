@@ -2,8 +2,7 @@
 
 All functions take and return DataFrames and stay lazy.  Joins leave the
 algorithm to Spark (AQE switches to a broadcast at run time when a side is
-measured small); ``sized_broadcast`` is the one explicit broadcast and it
-checks the row count before it hints.
+measured small).
 """
 
 from __future__ import annotations
@@ -218,17 +217,6 @@ class cached:
 
 # ------------------------------------------------------------ joins
 
-def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; beyond the bound the
-    DataFrame is returned unhinted and Spark shuffles it instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     """Equi-join with bag semantics; NULL keys never match."""
     return left.join(right, on, "inner")
@@ -265,19 +253,18 @@ def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def lookup(df: DataFrame, table: DataFrame, key: str, value: str, on: str | Column,
            default: str | None = "Unknown", order_by: str | None = None,
-           out_col: str | None = None, max_rows: int = 1_000_000) -> DataFrame:
+           out_col: str | None = None) -> DataFrame:
     """Attach ``table.value`` to every row of ``df`` where ``on`` equals ``table.key``.
 
     A key listed several times keeps its entry with the largest ``order_by``,
-    so rows never multiply.  The deduplicated table is broadcast when it is
-    within ``max_rows``; unmatched rows get ``default``.
+    so rows never multiply; unmatched rows get ``default``.
     """
     out_col = out_col or value
     if order_by:
         dedup = table.groupBy(key).agg(F.max_by(F.col(value), F.col(order_by)).alias("_q_val"))
     else:
         dedup = table.groupBy(key).agg(F.max(F.col(value)).alias("_q_val"))
-    dedup = sized_broadcast(dedup.withColumnRenamed(key, "_q_lk"), max_rows)
+    dedup = dedup.withColumnRenamed(key, "_q_lk")
     probe = F.col(on) if isinstance(on, str) else on
     joined = df.join(dedup, probe == F.col("_q_lk"), "left")
     fill = F.coalesce(F.col("_q_val"), F.lit(default)) if default is not None else F.col("_q_val")

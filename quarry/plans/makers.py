@@ -23,7 +23,7 @@ def region_per_response(survey: DataFrame, regions: DataFrame) -> DataFrame:
     with_prefix = survey.withColumn("prefix", postcode_prefix("postcode")).where(
         F.col("prefix").isNotNull())
     return R.lookup(with_prefix, regions, key="prefix", value="region", on="prefix",
-                    default=UNKNOWN, order_by="line_no", max_rows=100_000)
+                    default=UNKNOWN, order_by="line_no")
 
 
 def read_survey(spark: SparkSession, path: str) -> DataFrame:

@@ -213,11 +213,11 @@ def test_time_helpers_ignore_session_zone(spark):
                                                  (1420070340, 23, 0)]
 
 
-def test_sized_broadcast_falls_back_beyond_the_bound(spark):
+def test_lookup_leaves_the_join_strategy_to_spark(spark):
     import contextlib
     import io
     big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
+    small = spark.range(5).selectExpr("id AS k", "string(id) AS v")
 
     def plan(df):
         buffer = io.StringIO()
@@ -227,12 +227,10 @@ def test_sized_broadcast_falls_back_beyond_the_bound(spark):
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        hinted = plan(big.join(R.sized_broadcast(small, max_rows=10), "k"))
-        unhinted = plan(big.join(R.sized_broadcast(small, max_rows=2), "k"))
+        shuffled = plan(R.lookup(big, small, "k", "v", "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in unhinted
+    assert "BroadcastHashJoin" not in shuffled
 
 
 def test_replicate_rows_spreads_a_hot_row(spark):
