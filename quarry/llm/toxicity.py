@@ -37,7 +37,7 @@ STEM_LETTERS = 4
 PRIOR_SHARE, SIGNIFICANT = 0.05, 3.5
 #: Words and stems that keep a score of their own; the most significant are kept.
 SCORED_UNITS = 50_000
-#: Scaled score of the weakest segment that is reported; chance gives e to the minus this.
+#: Evidence of the weakest segment that is reported; chance gives e to the minus this in a text.
 LEAST_SCORE = 3.0
 
 SEGMENTS = "struct<evidence:double,segments:array<struct<start:int,end:int,score:double>>>"
@@ -125,8 +125,9 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 def find_toxic_segments(text: Column, model: WordScores) -> Column:
     """Segments of each text that chance does not explain, and the evidence of all together.
 
-    The evidence is the sum of the scaled scores less the logarithm of the text's length, the
-    exponent of the number of such texts that chance would give.
+    The evidence of a segment is its scaled score less the logarithm of the text's length: chance
+    gives e to the minus this such segments in a text of that length.  A text has the evidence of
+    its reported segments, or else of its best one, so stray words do not add up with length.
     """
 
     @F.arrow_udf(SEGMENTS)
@@ -141,9 +142,10 @@ def find_toxic_segments(text: Column, model: WordScores) -> Column:
                 scores = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
                 chance = math.log(len(words) + 1)
                 segments = maximal_segments(scores)
-                out.append({"evidence": model.rate * sum(s for _, _, s in segments) - chance,
-                            "segments": [{"start": a, "end": b, "score": s} for a, b, s in segments
-                                         if model.rate * s >= LEAST_SCORE]})
+                found = [s for s in segments if model.rate * s[2] - chance >= LEAST_SCORE]
+                best = max((s for _, _, s in segments), default=0.0)
+                out.append({"evidence": sum(model.rate * s - chance for _, _, s in found) if found else model.rate * best - chance,
+                            "segments": [{"start": a, "end": b, "score": s} for a, b, s in found]})
             yield pa.array(out, kind)
 
     return scanned(text)

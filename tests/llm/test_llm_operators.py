@@ -259,3 +259,18 @@ def test_toxicity_on_held_out_texts(spark, tmp_path):
     rows = toxicity.toxicity_scores(spark, _labelled(spark, tmp_path, [*texts, None, ""], labels, "toxic")).collect()
     held = [r for r in rows if r.held_out and r.doc_id < 500]
     assert len(rows) == 502 and sum(r.predicted == labels[r.doc_id] for r in held) >= 0.95 * len(held)
+
+
+def test_stray_words_do_not_make_a_long_text_toxic(spark):
+    model = toxicity.WordScores({b"scum": 4.5}, -0.1, 1.3)
+    stray = ["word"] * 20_000
+    stray[1000::2000] = ["scum"] * 10
+    passage = ["word"] * 20_000
+    passage[5000:5010] = ["scum"] * 10
+    texts = frame(spark, [" ".join(stray), " ".join(passage), "word scum", "word", None])
+    found = texts.select("doc_id", toxicity.find_toxic_segments(F.col("text"), model).alias("f")).orderBy("doc_id").collect()
+    stray, passage, short, clean, none = (r.f for r in found)
+    assert stray.evidence < 0 and not stray.segments
+    assert passage.evidence > 20 and [(s.start, s.end) for s in passage.segments] == [(5000, 5010)]
+    assert short.evidence > 3 and len(short.segments) == 1
+    assert clean.evidence < 0 and none.evidence == 0 and not clean.segments and not none.segments
