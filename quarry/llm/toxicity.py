@@ -1,9 +1,9 @@
 """Toxic passages by maximum-scoring segments.
 
 Every word has a score: how much likelier it is in toxic texts than in others, as a log
-ratio smoothed by a Dirichlet prior with the frequencies of all labelled texts.  A scan in
-linear time finds every maximal segment of a text, the passages whose score no extension
-or cut improves.  Longer texts reach high scores by chance more often; extreme-value
+ratio smoothed by a Dirichlet prior with the frequencies of all labelled texts.  Words whose
+ratio may be chance share one slightly negative score.  A scan in linear time finds every
+maximal segment of a text, the passages whose score no extension or cut improves.  Longer texts reach high scores by chance more often; extreme-value
 statistics turn a segment's score into evidence that is comparable between texts, and a
 logistic curve fitted on the labelled sample turns a text's evidence into a probability.
 
@@ -85,16 +85,17 @@ def fit_scores(texts: DataFrame) -> WordScores:
     score = odds(F.col("toxic"), toxic_all) - odds(F.col("clean"), clean_all)
     error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     kept = (counts.select("unit", score.alias("score"), (F.abs(score) / error).alias("z"), "toxic", "clean")
-            .where((F.col("z") >= SIGNIFICANT) & (F.col("score") > 1)).orderBy(F.desc("z"), "unit").limit(SCORED_UNITS).collect())
+            .where(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "unit").limit(SCORED_UNITS).collect())
     scores = {bytes(r.unit): float(r.score) for r in kept}
     # All other words: slightly likelier in clean texts, so that a segment ends without new evidence.
-    chance = sum(r.clean for r in kept) / clean_all
-    best = max(scores.values(), default=1.0)
     other = -0.1
+    values = np.array([other, *scores.values()])
+    share = np.array([0.0, *[max(r.clean / clean_all, 1e-6 / len(kept)) for r in kept]])
+    share[0] = max(0.0, 1 - share.sum())
     low, high = 0.0, 50.0
     for _ in range(60):  # the rate solves: mean of exp(rate * score) over clean words is one
         rate = (low + high) / 2
-        mean = (1 - chance) * math.exp(rate * other) + max(chance, 1e-6) * math.exp(min(rate * best, 500))
+        mean = (share * np.exp(np.minimum(rate * values, 500))).sum()
         low, high = (rate, high) if mean < 1 else (low, rate)
     return WordScores(scores, other, low)
 

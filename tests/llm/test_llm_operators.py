@@ -274,3 +274,11 @@ def test_stray_words_do_not_make_a_long_text_toxic(spark):
     assert passage.evidence > 20 and [(s.start, s.end) for s in passage.segments] == [(5000, 5010)]
     assert short.evidence > 3 and len(short.segments) == 1
     assert clean.evidence < 0 and none.evidence == 0 and not clean.segments and not none.segments
+
+
+def test_words_for_clean_text_and_mild_words_keep_their_scores(spark):
+    rows = [(" ".join(["the", "calm" if i % 8 < (1 if toxic else 6) else "a", "mild" if i % 8 < (6 if toxic else 3) else "b",
+                       "scum" if toxic and i % 2 else "c"]), float(toxic)) for i in range(400) for toxic in (0, 1)]
+    model = toxicity.fit_scores(spark.createDataFrame(rows, "text string, label double"))
+    assert model.of(b"scum") > 2 and 0.3 < model.of(b"mild") < 1 and model.of(b"calm") < -1
+    assert model.of(b"the") == model.of(b"unseen") == model.other
