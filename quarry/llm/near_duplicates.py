@@ -62,13 +62,15 @@ def most_differences(size: int, percent: int) -> int:
 
 
 def _cells_used(size: int, cells: int, percent: int) -> int:
-    """How many of a band's cells a set of ``size`` is joined on; grows with the size.
+    """How many of a band's cells a set of ``size`` is joined on; never falls as the size grows.
 
     Enough that, on average, more of them are filled than differences are allowed, also for
-    the smallest partner.
+    the smallest partner.  All sizes with the same allowed differences use as many as the
+    smallest of them, as a larger one that used fewer could miss its smaller partners.
     """
     allowed = most_differences(size, percent)
-    filled = 1 - math.exp(-size / cells)
+    smallest = -(-allowed * percent // (100 - percent))
+    filled = 1 - math.exp(-smallest / cells)
     return min(cells, math.ceil((allowed * 100 / percent + math.sqrt(allowed) / 2 + 1) / filled) + 1)
 
 

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,3 +283,23 @@ def test_words_for_clean_text_and_mild_words_keep_their_scores(spark):
     model = toxicity.fit_scores(spark.createDataFrame(rows, "text string, label double"))
     assert model.of(b"scum") > 2 and 0.3 < model.of(b"mild") < 1 and model.of(b"calm") < -1
     assert model.of(b"the") == model.of(b"unseen") == model.other
+
+
+def test_linked_sets_of_all_small_sizes_share_a_key():
+    rng = np.random.default_rng(17)
+    for percent in (75, 80, 85):
+        for size in range(4, 13):
+            for smaller in range(-(-size * percent // 100), size):
+                for _ in range(3000 if (size, percent) == (7, 80) else 40):
+                    ngrams = rng.integers(0, 2**63, size).astype(np.uint64)
+                    one, other = (near_duplicates.sketch_keys(x, percent) for x in (ngrams, ngrams[:smaller]))
+                    assert np.intersect1d(one, other).size, (percent, size, smaller)
+
+
+def test_larger_sets_never_use_fewer_cells():
+    for percent in (75, 80, 85, 90):
+        for band in range(2, 11):
+            cells = near_duplicates.most_differences(2 << band, percent) * 13 // 10 + 4
+            sizes = [n for n in range(1 << band, 3 << band) if near_duplicates.most_differences(n, percent)]
+            used = [near_duplicates._cells_used(n, cells, percent) for n in sizes]
+            assert used == sorted(used), (percent, band)
