@@ -153,12 +153,14 @@ def take_sample(df: DataFrame, n: int, key: Sequence[str], seed: int = 0) -> Dat
     return df.orderBy(u, *_cols(key)).limit(n)
 
 
-def replicate_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
+def replicate_rows(df: DataFrame, count_col: str, chunk: int = 100_000,
+                   number: str | None = None) -> DataFrame:
     """Repeat each row ``count_col`` times, in chunks of at most ``chunk`` rows.
 
     A row with a huge count first becomes ceil(count / chunk) chunk rows,
     which are hash-spread over tasks; each task then expands only its chunks,
-    so no single task generates a hot row's copies.
+    so no single task generates a hot row's copies.  ``number`` names a column
+    that counts the copies of each row from 1.
     """
     cols = df.columns
     n = F.col(count_col)
@@ -169,8 +171,9 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataF
     # adaptive execution would otherwise merge it into a single task.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     spread = chunks.withColumn("_q_size", size).repartition(tasks, "_q_chunk", *cols)
-    return (spread.withColumn("_q_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_q_size"))))
-            .select(*cols))
+    copies = spread.withColumn("_q_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_q_size"))))
+    numbers = [(F.col("_q_chunk") * chunk + F.col("_q_i")).alias(number)] if number else []
+    return copies.select(*cols, *numbers)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

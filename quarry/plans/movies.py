@@ -9,7 +9,7 @@ table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import (hour_of_epoch, release_year, split_spaces,
@@ -214,10 +214,11 @@ def ratings_bernoulli_sample(spark: SparkSession, root: str, fraction: float = S
 
     A row is identified by its values and its number among exact repeats, so
     repeats draw independently and the sample does not depend on how the
-    table is stored.
+    table is stored.  Equal rows are counted first and numbered in chunks, so
+    that a row repeated very often does not pass through one task.
     """
-    repeat = F.row_number().over(Window.partitionBy(*RATING_COLUMNS).orderBy(*RATING_COLUMNS))
-    rows = _ratings(spark, root).select(*RATING_COLUMNS, repeat.alias("_q_repeat"))
+    counts = _ratings(spark, root).groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_q_n"))
+    rows = R.replicate_rows(counts, "_q_n", number="_q_repeat")
     return R.sample_rows(rows, fraction, seed, key=[*RATING_COLUMNS, "_q_repeat"]).select(*RATING_COLUMNS)
 
 

@@ -53,6 +53,28 @@ def test_bernoulli_sample_is_reproducible_sub_bag(spark, root):
     assert a.exceptAll(full).count() == 0
 
 
+def test_bernoulli_sample_numbers_repeats_without_gathering_them(spark, root, tmp_path):
+    from pyspark.sql import Window
+    from quarry.operators.relational import sample_rows
+    ratings = M._ratings(spark, root)
+    hot = ratings.limit(1).crossJoin(spark.range(5000)).drop("id")
+    ratings.limit(3000).union(hot).write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    got = M.ratings_bernoulli_sample(spark, str(tmp_path))
+    columns = M.RATING_COLUMNS
+    repeat = F.row_number().over(Window.partitionBy(*columns).orderBy(*columns))
+    rows = M._ratings(spark, str(tmp_path)).select(*columns, repeat.alias("repeat"))
+    expected = sample_rows(rows, M.SAMPLE_FRACTION, M.SAMPLE_SEED, key=[*columns, "repeat"]).select(*columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_are_numbered_over_all_chunks(spark):
+    from quarry.operators.relational import replicate_rows
+    counts = spark.createDataFrame([("a", 8), ("b", 1)], "v string, n bigint")
+    got = sorted((r.v, r.i) for r in replicate_rows(counts, "n", chunk=3, number="i").collect())
+    assert got == [*[("a", i) for i in range(1, 9)], ("b", 1)]
+
+
 def test_bernoulli_sample_ignores_partitioning(spark, root):
     from quarry.operators.relational import sample_rows
     df = spark.range(5000).withColumn("v", F.col("id") % 7)
