@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Spark's setting that removes the shuffle files of a query when it ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "quarry",
                   shuffle_partitions: int | None = None,
@@ -91,18 +95,42 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/scratch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Files behind the tables made by ``stored`` that are still there.
+_STORED: WeakKeyDictionary = WeakKeyDictionary()
+
+
+def _on_file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def stored(table, name: str):
     """Write ``table`` below the shared checkpoint folder and return a reader of the files.
 
     What is read several times is then computed once, and survives the loss of executors.
-    The files go when this Spark application ends.
+    The shuffle files of the write go at once, so that long jobs hold no more than one step's;
+    the table's own files go with ``discard`` or when this Spark application ends.
     """
     spark = table.sparkSession
     path = scratch_path(spark, name)
-    table.write.parquet(path)
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
-    return spark.read.schema(table.schema).parquet(path)
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    place, files = _on_file_system(spark, path)
+    files.deleteOnExit(place)
+    reader = spark.read.schema(table.schema).parquet(path)
+    _STORED[reader] = path
+    return reader
+
+
+def discard(*tables) -> None:
+    """Remove the files of tables that ``stored`` made and that nothing reads any more."""
+    for table in tables:
+        place, files = _on_file_system(table.sparkSession, _STORED.pop(table))
+        files.delete(place, True)
 
 
 def local_path(path: str) -> str:
@@ -137,5 +165,5 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
-__all__ = ["build_session", "checkpoint_dir", "cut_lineage", "scratch_path", "stored", "local_path",
+__all__ = ["build_session", "checkpoint_dir", "cut_lineage", "scratch_path", "stored", "discard", "local_path",
            "path_exists", "list_files", "DEFAULT_CONF"]
