@@ -88,3 +88,42 @@ def in_parts(texts: list[Sized], limit: int = 4_000_000) -> Iterator[tuple[int,
         size += len(text)
     if start < len(texts):
         yield start, len(texts)
+
+
+#: A to Z in lower case and every ASCII white space as a space.
+_WORDS_ONLY = bytes(32 if c in b" \t\n\x0b\x0c\r" else c for c in _LOWER)
+#: Bytes of text whose words are hashed at once, and the odd base of the hash.
+_PIECE, _BASE = 1 << 17, 0xD6E8FEB86659FD95
+_SPREAD = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+_UP, _DOWN = _powers(_BASE, 2 * _PIECE), _powers(pow(_BASE, -1, 2**64), 2 * _PIECE)
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, A to Z in lower case, and where each text's words end.
+
+    A word's hash is a polynomial of its bytes.  Differences of one running sum give those of
+    all words, so no word becomes an object of its own.
+    """
+    joined = b" ".join([*texts, b""]).translate(_WORDS_ONLY)
+    hashes, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    while at < len(joined):
+        end = joined.find(b" ", at + _PIECE) + 1 or len(joined)
+        data = np.frombuffer(joined, np.uint8, end - at, at)
+        edges = np.flatnonzero(np.diff(data == 32, prepend=True, append=True))
+        first, last = edges[::2], edges[1::2]
+        up, down = (_UP, _DOWN) if len(data) < len(_UP) else (_powers(b, len(data)) for b in (_BASE, pow(_BASE, -1, 2**64)))
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_SPREAD[data] * up[:len(data)], out=total[1:])
+        hashes.append(mix((total[last] - total[first]) * down[first]))
+        starts.append(first + at)
+        at = end
+    text_ends = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_ends)

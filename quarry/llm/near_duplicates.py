@@ -6,7 +6,7 @@ elements, and how few follows from their sizes.  The join uses that three times:
 1. Sketches.  Every n-gram is hashed into one of many cells and XORed into it.  One n-gram
    changes one cell, so the number of unequal cells never exceeds the symmetric difference.
 2. Pigeonhole.  A sketch has more filled cells than a linked pair may have differences, so
-   linked sets share at least one filled cell.  Cells are joined within bands of set sizes.
+   linked sets share a few filled cells.  Cells are joined within bands of set sizes.
    If chance leaves too few cells filled, the set is sketched again with another seed;
    both partners of a pair that one seed could miss do so, hence no link is lost.
 3. Verification.  Candidate pairs are compared exactly, on their n-grams.
@@ -27,27 +27,36 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow_text import as_bytes, lower_ascii, mix, window_hashes, word_hashes
-from quarry.session import stored
+from quarry.llm.arrow_text import as_bytes, hashed_words, in_parts, mix, window_hashes
+from quarry.session import discard, stored
 from quarry.sources.tables import read_table
 
 #: Similarity in percent and words per n-gram of the pipeline's near-duplicate stage.
 STAGE_WORDS, STAGE_PERCENT = 5, 80
 #: Sets remembered by a task, so that it sketches the copies among its texts once.
 SKETCHED_SETS = 500_000
-#: Bits of the sketches that candidate pairs are compared by, and sets compared in one block.
-SKETCH_BITS, BLOCK_SETS = 1024, 1024
+#: Sets of one cell that are compared in one block.
+BLOCK_SETS = 1024
+
+
+def ngram_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
+    """For each text the sorted hashes of its distinct n-grams, A to Z in lower case."""
+    for first, last in in_parts(texts):
+        hashes, ends = hashed_words(texts[first:last])
+        runs, start = window_hashes(hashes, words), 0
+        for end in ends.tolist():
+            found = runs[start: end - words + 1] if end - start >= words else window_hashes(hashes[start:end], max(end - start, 1))
+            found, start = np.sort(found), end
+            yield found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
 
 
 def ngram_set(text: bytes, words: int) -> np.ndarray:
-    """Sorted hashes of the distinct n-grams of a text, A to Z in lower case."""
-    found = lower_ascii(text).split()
-    if not found:
-        return np.zeros(0, np.uint64)
-    return np.unique(window_hashes(word_hashes(found), min(words, len(found))))
+    """Sorted hashes of the distinct n-grams of one text."""
+    return next(ngram_sets([text], words))
 
 
 def set_hash(ngrams: np.ndarray) -> int:
@@ -61,22 +70,33 @@ def most_differences(size: int, percent: int) -> int:
     return size * (100 - percent) // percent
 
 
-def _cells_used(size: int, cells: int, percent: int) -> int:
+def spare_cells(band: int) -> int:
+    """How many more cells than one any linked pair in a band of sizes shares, so that each may skip as many."""
+    return min(6, (1 << band) // 16)
+
+
+def band_cells(band: int, percent: int) -> int:
+    """The number of cells of a sketch for sets of 2^band n-grams up to twice as many."""
+    return (most_differences(2 << band, percent) + spare_cells(band)) * 13 // 10 + 4
+
+
+def _cells_used(size: int, band: int, percent: int) -> int:
     """How many of a band's cells a set of ``size`` is joined on; never falls as the size grows.
 
-    Enough that, on average, more of them are filled than differences are allowed, also for
-    the smallest partner.  All sizes with the same allowed differences use as many as the
+    Enough that, on average, more of them are filled than differences are allowed and cells
+    are spare, also for the smallest partner.  All sizes with the same allowed differences use as many as the
     smallest of them, as a larger one that used fewer could miss its smaller partners.
     """
-    allowed = most_differences(size, percent)
+    allowed, cells = most_differences(size, percent), band_cells(band, percent)
     smallest = -(-allowed * percent // (100 - percent))
     filled = 1 - math.exp(-smallest / cells)
-    return min(cells, math.ceil((allowed * 100 / percent + math.sqrt(allowed) / 2 + 1) / filled) + 1)
+    return min(cells, math.ceil((allowed * 100 / percent + math.sqrt(allowed) / 2 + spare_cells(band) + 1) / filled) + 1)
 
 
 def sketch_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the filled cells of a set's parity sketches; linked unequal sets share one.
+    """Hashes of the filled cells of a set's parity sketches, with the band in the last six bits.
 
+    Linked unequal sets share more than ``spare_cells`` of them in one band.
     A set whose differences to any partner are none has no unequal partner and no key.
     Sets close to the lower end of their band of sizes are sketched for the band below too.
     """
@@ -87,94 +107,128 @@ def sketch_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
     keys, top = [], size.bit_length() - 1
     smallest_partner = -(-size * percent // 100)
     for band in range(smallest_partner.bit_length() - 1, top + 1):
-        cells = most_differences(2 << band, percent) * 13 // 10 + 4
-        use, shared = (_cells_used(n, cells, percent) for n in (size, smallest_partner))
+        cells, spare = band_cells(band, percent), spare_cells(band)
+        use, shared = (_cells_used(n, band, percent) for n in (size, smallest_partner))
         filled, seed = 0, 0
-        while filled <= allowed:
+        while filled <= allowed + spare:
             salt = np.uint64((seed * 64 + band + 1) * 0x9E3779B97F4A7C15 % 2**64)
-            scattered = mix(ngrams ^ salt)
+            scattered = np.sort(mix(ngrams ^ salt))
             cell = ((scattered >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
-            order = np.argsort(cell, kind="stable")
-            cell = cell[order]
             starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-            parity, cell = np.bitwise_xor.reduceat(scattered[order], starts), cell[starts]
-            keys.append(mix(mix(parity[cell < use] ^ salt) + cell[cell < use]))
+            parity, cell = np.bitwise_xor.reduceat(scattered, starts), cell[starts]
+            keys.append(mix(mix(parity[cell < use] ^ salt) + cell[cell < use]) & ~np.uint64(63) | np.uint64(band))
             filled, seed = int((cell < shared).sum()), seed + 1
     return np.concatenate(keys)
 
 
-def _per_text(documents: DataFrame, schema: str, rows_of) -> DataFrame:
-    """Rows made from each text: ``rows_of(batch)`` yields record batches with ``schema``."""
+def parity_bits(ngrams: np.ndarray) -> bytes:
+    """The parities of the n-grams hashed to each of a number of bits that grows with the set.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from rows_of(batch)
+    Bits are few enough to travel with every cell and enough to tell unrelated sets apart.
+    """
+    count = max(64, 1 << (len(ngrams) * 3 // 4 - 1).bit_length())
+    at = (mix(ngrams) >> np.uint64(32)).astype(np.int64) & (count - 1)
+    return np.packbits(np.bincount(at, minlength=count) & 1, bitorder="little").tobytes()
 
-    return documents.mapInArrow(run, schema)
 
+def _folded(bits: np.ndarray, count: int) -> np.ndarray:
+    """Rows of parity bits (uint64) as they would be with ``count`` words of 64 bits each."""
+    return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, count), axis=1)
 
-def _profiles(texts: DataFrame, words: int) -> DataFrame:
-    """(id, body, set, size) of every text."""
 
-    def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sets = [ngram_set(t, words) for t in as_bytes(batch["text"])]
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"], batch["body"], pa.array([set_hash(s) for s in sets], pa.int64()),
-             pa.array([len(s) for s in sets], pa.int64())], names=["id", "body", "set", "size"])
+def bits_apart(one: bytes, other: bytes) -> int:
+    """How many parity bits of two sets differ, at most the size of their symmetric difference."""
+    x, y = (np.frombuffer(b, np.uint64)[None] for b in (one, other))
+    count = min(x.shape[1], y.shape[1])
+    return int(np.bitwise_count(_folded(x, count) ^ _folded(y, count)).sum())
 
-    return _per_text(texts, "id bigint, body bigint, set bigint, size bigint", rows)
 
+def _described(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, body, set, size, bits, keys) of every text.
 
-def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(key, set) for every filled cell; a task skips sets that it has sketched before."""
+    A task gives the parity bits and the sketch keys of a set once, with the first text that has it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            names, keys = [], [np.zeros(0, np.uint64)]
-            for text in as_bytes(batch["text"]):
-                ngrams = ngram_set(text, words)
-                name = set_hash(ngrams)
-                if name in seen:
-                    continue
-                if len(seen) >= SKETCHED_SETS:
-                    seen.clear()
-                seen.add(name)
-                keys.append(np.unique(sketch_keys(ngrams, percent)))
-                names.append(np.full(len(keys[-1]), name, np.int64))
+            names, sizes, bits, keys = [], [], [], []
+            known = batch["id"].is_valid().to_pylist()
+            for has_id, ngrams in zip(known, ngram_sets(as_bytes(batch["text"]), words)):
+                names.append(name := set_hash(ngrams))
+                sizes.append(len(ngrams))
+                new = has_id and name not in seen and len(ngrams) > 0
+                if new:
+                    if len(seen) >= SKETCHED_SETS:
+                        seen.clear()
+                    seen.add(name)
+                bits.append(parity_bits(ngrams) if new else None)
+                keys.append(np.unique(sketch_keys(ngrams, percent)).view(np.int64) if new else None)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate([*names, np.zeros(0, np.int64)]))],
-                names=["key", "set"])
+                [batch["id"], batch["body"], pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(bits, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["id", "body", "set", "size", "bits", "keys"])
+
+    return texts.mapInArrow(run, "id bigint, body bigint, set bigint, size bigint, bits binary, keys array<bigint>")
 
-    return texts.mapInArrow(run, "key bigint, set bigint")
 
+def _shared_cells(described: DataFrame) -> DataFrame:
+    """(key, set) of the cells that unequal sets share.
 
-def _linked(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
+    Which keys are shared is known from sums made before the shuffle, and the join that picks
+    their rows can be split, so a cell of very many sets never passes through one task.
+
+    A linked pair shares more cells than are spare.  Each set therefore skips as many of its
+    most crowded cells, such as those that hold nothing but a common passage: the least crowded
+    cell of the pair is skipped by neither.
+    """
+    cells = described.select(F.explode("keys").alias("key"), "set")
+    shared = stored(cells.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"))
+                    .where("low < high").select("key"), "shared-keys")
+    rows = stored(cells.join(shared, "key"), "shared-rows")
+    distinct = stored(rows.distinct(), "distinct-rows")
+    band = F.col("key").bitwiseAND(63)
+    spare = F.array(*[F.lit(spare_cells(b)) for b in range(64)])[band.cast("int")]
+    crowded = Window.partitionBy("set", band).orderBy(F.desc("n"), "key")
+    crowds = distinct.groupBy("key").agg(F.count("*").alias("n"))
+    kept = stored(distinct.join(crowds, "key").withColumn("place", F.row_number().over(crowded))
+                  .where(F.col("place") > spare).select("key", "set"), "shared-cells")
+    discard(shared, rows, distinct)
+    return kept
+
+
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets whose similarity reaches ``percent``, as (a, b).
 
-    Only pairs whose sketches are close enough are compared on their texts.
+    Only pairs whose parity bits are close enough are compared on their texts, and only the
+    texts of such pairs are read.
     """
 
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, other: pa.Array) -> pa.Array:
         out = []
-        for x, y in zip(as_bytes(one), as_bytes(other)):
-            x, y = ngram_set(x, words), ngram_set(y, words)
+        for x, y in zip(ngram_sets(as_bytes(one), words), ngram_sets(as_bytes(other), words)):
             common = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * common >= percent * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
     @F.arrow_udf("bigint")
     def apart(one: pa.Array, other: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(len(c), SKETCH_BITS // 64) for c in (one, other))
-        return pa.array(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
+        return pa.array(map(bits_apart, one.to_pylist(), other.to_pylist()), pa.int64())
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return bodies.select(F.col("set").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+        return table.select(F.col("set").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
-    near = pairs.join(side("a", "size", "bits"), "a").join(side("b", "size", "bits"), "b").where(
-        apart("bits_a", "bits_b") * (100 + percent) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
-    return near.join(side("a", "text"), "a").join(side("b", "text"), "b").where(similar("text_a", "text_b")).select("a", "b")
+    near = stored(pairs.join(side(nodes, "a", "size", "bits"), "a").join(side(nodes, "b", "size", "bits"), "b").where(
+        apart("bits_a", "bits_b") * (100 + percent) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b"),
+        "near-pairs")
+    named = near.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = stored(nodes.join(named, "set").select("set", "id", "body"), "wanted-texts")
+    bodies = stored(texts.join(wanted, ["id", "body"]).dropDuplicates(["set"]).select("set", "text"), "compared-texts")
+    links = stored(near.join(side(bodies, "a", "text"), "a").join(side(bodies, "b", "text"), "b")
+                   .where(similar("text_a", "text_b")).select("a", "b"), "verified-links")
+    discard(near, wanted, bodies)
+    return links
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -186,16 +240,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = lambda e: e.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     state, edges = None, stored(pairs(links), "links")
     while True:
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
+        found = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if found == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
+        state = found
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = pairs(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
-        edges = stored(pairs(small), "links")
+        now = stored(pairs(small), "links")
+        discard(edges)
+        edges = now
 
 
 def _stars(cells: DataFrame) -> DataFrame:
@@ -211,29 +267,30 @@ def _stars(cells: DataFrame) -> DataFrame:
         F.least("center", "set").alias("a"), F.greatest("center", "set").alias("b")).distinct()
 
 
-def parity_bits(ngrams: np.ndarray) -> bytes:
-    """A sketch of ``SKETCH_BITS`` bits, each the parity of the n-grams hashed to it."""
-    counts = np.bincount((mix(ngrams) >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
-    return np.packbits(counts & 1).tobytes()
-
-
-def _close_pairs(percent: int):
-    """Compares two lists of sets by their sketches: the pairs that may still be linked."""
+def _close_pairs(percent: int, within: bool):
+    """Compares two lists of sets, or one within itself, by their parity bits: the pairs that may still be linked."""
     pair = pa.struct([("a", pa.int64()), ("b", pa.int64())])
 
-    def columns(block: pa.Array) -> tuple[np.ndarray, ...]:
-        bits = np.frombuffer(b"".join(block.field("bits").to_pylist()), np.uint64).reshape(len(block), -1)
-        return (*[block.field(c).to_numpy() for c in ("set", "size", "root")], bits)
+    def columns(block: pa.Array, count: int) -> tuple[np.ndarray, ...]:
+        bits = block.field("bits").to_pylist()
+        lengths, folded = np.array([len(b) // 8 for b in bits]), np.empty((len(bits), count), np.uint64)
+        for length in np.unique(lengths).tolist():
+            at = np.flatnonzero(lengths == length)
+            folded[at] = _folded(np.frombuffer(b"".join([bits[i] for i in at]), np.uint64).reshape(len(at), length), count)
+        return *[block.field(c).to_numpy() for c in ("set", "size", "root")], folded
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def close(one: pa.Array, other: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(one, other):
-            (set_x, size_x, root_x, bits_x), (set_y, size_y, root_y, bits_y) = columns(x.values), columns(y.values)
+            fewest = min(pc.min(pc.binary_length(v.values.field("bits"))).as_py() for v in (x, y)) // 8
+            (set_x, size_x, root_x, bits_x), (set_y, size_y, root_y, bits_y) = (columns(v.values, fewest) for v in (x, y))
             found = []
             for i in range(len(set_x)):
-                near = np.flatnonzero((root_y != root_x[i]) & (
-                    100 * np.minimum(size_y, size_x[i]) >= percent * np.maximum(size_y, size_x[i])))
+                rest = slice(i + 1 if within else 0, None)
+                sizes = size_y[rest]
+                near = np.flatnonzero((root_y[rest] != root_x[i]) & (
+                    100 * np.minimum(sizes, size_x[i]) >= percent * np.maximum(sizes, size_x[i]))) + rest.start
                 apart = np.bitwise_count(bits_y[near] ^ bits_x[i]).sum(axis=1, dtype=np.int64)
                 near = near[apart * (100 + percent) <= (100 - percent) * (size_y[near] + size_x[i])]
                 found += [{"a": min(s, int(set_x[i])), "b": max(s, int(set_x[i]))} for s in set_y[near].tolist()]
@@ -243,27 +300,35 @@ def _close_pairs(percent: int):
     return close
 
 
-def _open_pairs(cells: DataFrame, bodies: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that share a cell, are not yet connected and pass the sketch filter.
+def _open_pairs(cells: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that share a cell, are not yet connected and have close parity bits.
 
     Linked sets of sizes m and n differ in at most (1 - s) / (1 + s) * (m + n) n-grams, and
-    their parity bits in no more.  The sets of a cell are compared in blocks of bounded size,
+    their parity bits in no more.  A cell of many sets is compared in blocks of bounded size,
     and only pairs within that distance become rows.  The largest connected group of a cell
     is never compared with itself.
     """
-
     placed = stored(cells.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
         "key", "set", F.coalesce("root", "set").alias("root")), "placed-cells")
     groups = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
     mixed = groups.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"),
                                       F.count("*").alias("roots"), F.sum("n").alias("n")).where("roots > 1")
+    rows = stored(placed.join(mixed.drop("roots"), "key"), "open-cells")
+    discard(placed)
+    members = rows.join(nodes.select("set", "size", "bits"), "set")
+    sets = F.collect_list(F.struct("set", "size", "root", "bits")).alias("sets")
+
+    single = members.where(F.col("n") <= BLOCK_SETS).groupBy("key").agg(sets)
     block = F.pmod(F.xxhash64("set"), F.ceil(F.col("n") / BLOCK_SETS))
-    blocks = stored(placed.join(mixed, "key").join(bodies.select("set", "size", "bits"), "set")
-                    .groupBy("key", (F.col("root") == F.col("main")).alias("is_main"), block.alias("block"))
-                    .agg(F.collect_list(F.struct("set", "size", "root", "bits")).alias("sets")), "cell-blocks")
+    blocks = stored(members.where(F.col("n") > BLOCK_SETS)
+                    .groupBy("key", (F.col("root") == F.col("main")).alias("is_main"), block.alias("block")).agg(sets), "cell-blocks")
     side = lambda n: blocks.select("key", *[F.col(c).alias(f"{c}_{n}") for c in ("is_main", "block", "sets")])
     compared = side("a").where("NOT is_main_a").join(side("b"), "key").where("is_main_b OR block_a <= block_b")
-    return compared.select(F.explode(_close_pairs(percent)("sets_a", "sets_b")).alias("p")).select("p.*").distinct()
+    found = single.select(F.explode(_close_pairs(percent, True)("sets", "sets")).alias("p")).union(
+        compared.select(F.explode(_close_pairs(percent, False)("sets_a", "sets_b")).alias("p")))
+    pairs = stored(found.select("p.*").distinct(), "open-pairs")
+    discard(rows, blocks)
+    return pairs
 
 
 def near_duplicate_groups(documents: DataFrame, words: int, percent: int, doc_id: str = "doc_id",
@@ -274,35 +339,28 @@ def near_duplicate_groups(documents: DataFrame, words: int, percent: int, doc_id
     id that links of similarity ``percent`` or more lead to.
     """
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
-    profiles = stored(_profiles(texts, words), "ngram-sets")
-    nodes = profiles.where("id IS NOT NULL AND size > 0").groupBy("set", "size").agg(
-        F.min("id").alias("first"), F.min(F.struct("id", "body")).alias("source"))
-
-    cell = Window.partitionBy("key")
-    cells = stored(_sketches(texts.where("id IS NOT NULL"), words, percent)
-                   .select("key", "set", F.min("set").over(cell).alias("low"), F.max("set").over(cell).alias("high"))
-                   .where("low < high").select("key", "set").distinct(), "shared-cells")
-
-    @F.arrow_udf("binary")
-    def bits(bodies: pa.Array) -> pa.Array:
-        return pa.array([parity_bits(ngram_set(t, words)) for t in as_bytes(bodies)], pa.binary())
-
-    wanted = nodes.join(cells.select("set").distinct(), "set").select("set", "size", "source.*")
-    bodies = stored(texts.join(wanted, ["id", "body"]).dropDuplicates(["id", "body"]).select(
-        "set", "size", "text", bits("text").alias("bits")), "candidate-texts")
-
-    links = stored(_linked(_stars(cells), bodies, words, percent), "verified-links")
-    roots = connected_components(links)
-    open_pairs = _open_pairs(cells, bodies, roots, percent)
-    more = stored(_linked(open_pairs, bodies, words, percent), "further-links")
+    described = stored(_described(texts, words, percent), "ngram-sets")
+    profiles = stored(described.select("id", "body", "set", "size"), "set-names")
+    cells = _shared_cells(described)
+    nodes = stored(described.where("bits IS NOT NULL").join(cells.select("set").distinct(), "set")
+                   .groupBy("set", "size").agg(F.min(F.struct("id", "body", "bits")).alias("n")).select("set", "size", "n.*"), "cell-sets")
+    discard(described)
+
+    stars = _linked(_stars(cells), nodes, texts, words, percent)
+    roots = connected_components(stars)
+    open_pairs = _open_pairs(cells, nodes, roots, percent)
+    more = _linked(open_pairs, nodes, texts, words, percent)
     if not more.isEmpty():
         roots = connected_components(more.union(roots))
+    discard(cells, nodes, stars, open_pairs, more)
 
-    members = nodes.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
-        "set", "size", "first", F.coalesce("root", "set").alias("root"))
-    groups = members.join(members.groupBy("root").agg(F.min("first").alias("group")), "root").select("set", "size", "group")
-    return profiles.join(groups, ["set", "size"], "left").select(
-        "id", "body", "size", F.when(F.col("id").isNotNull(), F.coalesce("group", "id")).alias("group"))
+    members = profiles.where("id IS NOT NULL AND size > 0").groupBy("set").agg(F.min("id").alias("first")).join(
+        roots.withColumnRenamed("node", "set"), "set", "left").select("set", "first", F.coalesce("root", "set").alias("root"))
+    groups = members.join(members.groupBy("root").agg(F.min("first").alias("group")), "root").select("set", "group")
+    found = stored(profiles.join(groups, "set", "left").select(
+        "id", "body", "size", F.when(F.col("id").isNotNull(), F.coalesce("group", "id")).alias("group")), "document-groups")
+    discard(profiles)
+    return found
 
 
 def duplicate_report(spark: SparkSession, root: str, words: int = 4, percent: int = 85) -> DataFrame:
@@ -318,6 +376,6 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, root: str)
     Rows that repeat a document with its id and text go as well.
     """
     groups = near_duplicate_groups(documents, STAGE_WORDS, STAGE_PERCENT)
-    others = groups.where(F.col("id") != F.col("group")).select(F.col("id").alias("doc_id"), F.col("body").alias("__body"))
-    return (documents.withColumn("__body", F.xxhash64("text")).join(others, ["doc_id", "__body"], "left_anti")
-            .dropDuplicates(["doc_id", "__body"]).select(*documents.columns))
+    others = groups.where(F.col("id") != F.col("group")).select("id", "body")
+    packed = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("body"), F.struct(*documents.columns).alias("row"))
+    return packed.join(others, ["id", "body"], "left_anti").dropDuplicates(["id", "body"]).select("row.*")

@@ -293,13 +293,29 @@ def test_linked_sets_of_all_small_sizes_share_a_key():
                 for _ in range(3000 if (size, percent) == (7, 80) else 40):
                     ngrams = rng.integers(0, 2**63, size).astype(np.uint64)
                     one, other = (near_duplicates.sketch_keys(x, percent) for x in (ngrams, ngrams[:smaller]))
-                    assert np.intersect1d(one, other).size, (percent, size, smaller)
+                    shared = Counter((np.intersect1d(one, other) & np.uint64(63)).tolist())
+                    assert any(n > near_duplicates.spare_cells(band) for band, n in shared.items()), (percent, size, smaller)
+
+
+def test_linked_sets_share_more_cells_than_are_spare():
+    rng = np.random.default_rng(19)
+    for percent in (80, 85):
+        for size in (16, 25, 33, 60, 70, 120, 130, 250, 300, 1000):
+            for _ in range(60):
+                common = rng.integers(0, 2**63, size).astype(np.uint64)
+                apart = rng.integers(0, near_duplicates.most_differences(size, percent) + 1)
+                other = common[apart // 2:]
+                other = np.concatenate([other, rng.integers(0, 2**63, apart - apart // 2).astype(np.uint64)])
+                if 100 * (size - apart // 2) < percent * (size + apart - apart // 2) or not apart:
+                    continue
+                keys = [near_duplicates.sketch_keys(x, percent) for x in (common, other)]
+                shared = Counter((np.intersect1d(*keys) & np.uint64(63)).tolist())
+                assert any(n > near_duplicates.spare_cells(band) for band, n in shared.items()), (percent, size, apart)
 
 
 def test_larger_sets_never_use_fewer_cells():
     for percent in (75, 80, 85, 90):
         for band in range(2, 11):
-            cells = near_duplicates.most_differences(2 << band, percent) * 13 // 10 + 4
             sizes = [n for n in range(1 << band, 3 << band) if near_duplicates.most_differences(n, percent)]
-            used = [near_duplicates._cells_used(n, cells, percent) for n in sizes]
+            used = [near_duplicates._cells_used(n, band, percent) for n in sizes]
             assert used == sorted(used), (percent, band)
