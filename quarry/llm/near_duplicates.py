@@ -72,7 +72,7 @@ def most_differences(size: int, percent: int) -> int:
 
 def spare_cells(band: int) -> int:
     """How many more cells than one any linked pair in a band of sizes shares, so that each may skip as many."""
-    return min(6, (1 << band) // 16)
+    return max(min(6, (1 << band) // 16), (1 << band) // 32)
 
 
 def band_cells(band: int, percent: int) -> int:
@@ -122,11 +122,11 @@ def sketch_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_bits(ngrams: np.ndarray) -> bytes:
-    """The parities of the n-grams hashed to each of a number of bits that grows with the set.
+    """The parities of the n-grams hashed to each of 1024 bits, or of half as many as n-grams if that is more.
 
     Bits are few enough to travel with every cell and enough to tell unrelated sets apart.
     """
-    count = max(64, 1 << (len(ngrams) * 3 // 4 - 1).bit_length())
+    count = max(1024, 1 << (len(ngrams) // 2 - 1).bit_length())
     at = (mix(ngrams) >> np.uint64(32)).astype(np.int64) & (count - 1)
     return np.packbits(np.bincount(at, minlength=count) & 1, bitorder="little").tobytes()
 
@@ -224,7 +224,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, pe
         "near-pairs")
     named = near.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = stored(nodes.join(named, "set").select("set", "id", "body"), "wanted-texts")
-    bodies = stored(texts.join(wanted, ["id", "body"]).dropDuplicates(["set"]).select("set", "text"), "compared-texts")
+    bodies = stored(texts.join(wanted.hint("merge"), ["id", "body"]).dropDuplicates(["set"]).select("set", "text"), "compared-texts")
     links = stored(near.join(side(bodies, "a", "text"), "a").join(side(bodies, "b", "text"), "b")
                    .where(similar("text_a", "text_b")).select("a", "b"), "verified-links")
     discard(near, wanted, bodies)
