@@ -91,7 +91,9 @@ def in_parts(texts: list[Sized], limit: int = 4_000_000) -> Iterator[tuple[int,
 
 
 #: A to Z in lower case and every ASCII white space as a space.
-_WORDS_ONLY = bytes(32 if c in b" \t\n\x0b\x0c\r" else c for c in _LOWER)
+WORDS = bytes(32 if c in b" \t\n\x0b\x0c\r" else c for c in _LOWER)
+#: The same with every ASCII character but letters and digits as a space.
+TERMS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in _LOWER)
 #: Bytes of text whose words are hashed at once, and the odd base of the hash.
 _PIECE, _BASE = 1 << 17, 0xD6E8FEB86659FD95
 _SPREAD = mix(np.arange(1, 257, dtype=np.uint64))
@@ -106,13 +108,14 @@ def _powers(base: int, count: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, 2 * _PIECE), _powers(pow(_BASE, -1, 2**64), 2 * _PIECE)
 
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[bytes], table: bytes = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in a row, A to Z in lower case, and where each text's words end.
 
+    ``table`` says what each byte counts as; words stand between spaces.
     A word's hash is a polynomial of its bytes.  Differences of one running sum give those of
     all words, so no word becomes an object of its own.
     """
-    joined = b" ".join([*texts, b""]).translate(_WORDS_ONLY)
+    joined = b" ".join([*texts, b""]).translate(table)
     hashes, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(joined):
         end = joined.find(b" ", at + _PIECE) + 1 or len(joined)
