@@ -2,20 +2,19 @@
 
 A graph is ``vertices(id, ...)`` plus ``edges(src, dst, ...)``; parallel edges
 are kept.  Degrees are one aggregate over exploded endpoints.  Breadth-first
-search works on distances between vertices (never on enumerated paths) and
-only expands the edges that lie on a shortest route, so the number of paths
-built equals the size of the answer.
+search works on layers of vertices (never on enumerated paths) and only
+follows the edges that lie on a shortest route.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import top_k
-from quarry.session import checkpoint_dir
+from quarry.session import discard, stored
 
 
 @dataclass
@@ -69,84 +68,68 @@ def top_routes(graph: Graph, k: int = 20, weight: str = "delay") -> DataFrame:
     return ranked.select("rank", "src", "dst", "trips")
 
 
-def _distances(spark, links: DataFrame, start: Column, frm: str, to: str,
-               max_hops: int, goal: Column | None) -> tuple[DataFrame, int | None]:
-    """BFS distances from vertices matching ``start`` along ``frm`` -> ``to``.
+def shortest_routes(graph: Graph, starts: DataFrame, goals: DataFrame, max_hops: int) -> DataFrame:
+    """All shortest directed routes from any of ``starts`` to any of ``goals`` (tables with ``id``).
 
-    Returns (vertex, dist) for dist 0..depth and the depth at which a vertex
-    matching ``goal`` was first reached (None when not within ``max_hops``).
-    Each level is checkpointed so the plan does not grow with the depth.
+    Output: path (ids joined by '>'), hops, trips (product of the parallel edge counts of its
+    legs, i.e. the number of trip-level paths).  Only vertices with an edge take part.  The
+    search goes out from all starts at once, one layer per hop, until a layer holds a goal;
+    then it keeps, layer by layer backwards, the edges that lead to such a goal.  Paths are
+    built along those only, so no more of them exist than the answer has rows.
     """
-    checkpoint_dir(spark)
-    verts = (links.select(F.col(frm).alias("v")).union(links.select(F.col(to).alias("v")))
-             .distinct())
-    frontier = verts.where(start).select("v")
-    seen = frontier.withColumn("dist", F.lit(0))
-    if goal is not None and frontier.where(goal).limit(1).count() > 0:
-        return seen, 0
-    reached = None
-    for depth in range(1, max_hops + 1):
-        nxt = (frontier.join(links, frontier["v"] == links[frm])
-               .select(F.col(to).alias("v")).distinct()
-               .join(seen.select("v"), "v", "left_anti")).checkpoint()
-        hit = F.count_if(goal) if goal is not None else F.lit(0)
-        found = nxt.agg(F.count(F.lit(1)).alias("n"), hit.alias("hit")).first()
-        if found["n"] == 0:
-            break
-        seen = seen.union(nxt.withColumn("dist", F.lit(depth)))
-        frontier = nxt
-        if found["hit"]:
-            reached = depth
-            break
-    return seen, reached
+    spark = graph.edges.sparkSession
+    links = stored(graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("trips")), "links")
+    used = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    layers = [used.join(starts.select("id").distinct(), "id")]
+    goals = used.join(goals.select("id").distinct(), "id")
+    while (arrived := layers[-1].join(goals, "id")).isEmpty():
+        if len(layers) > max_hops or layers[-1].isEmpty():
+            return spark.createDataFrame([], "path string, hops int, trips bigint")
+        reached = links.join(layers[-1].withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id")).distinct()
+        for layer in layers:
+            reached = reached.join(layer, "id", "left_anti")
+        layers.append(stored(reached, "layer"))
+
+    legs = []
+    for layer in reversed(layers[:-1]):
+        leg = links.join(layer.withColumnRenamed("id", "src"), "src").join(
+            arrived.select(F.col("id").alias("dst")), "dst").select("src", "dst", "trips")
+        legs.insert(0, stored(leg, "leg") if len(layers) > 2 else leg)
+        arrived = legs[0].select(F.col("src").alias("id")).distinct()
+    routes = arrived.select(F.col("id").alias("path"), F.col("id").alias("src"), F.lit(1).cast("long").alias("trips"))
+    for leg in legs:
+        routes = routes.join(leg.withColumnRenamed("trips", "more"), "src").select(
+            F.concat_ws(">", "path", "dst").alias("path"), F.col("dst").alias("src"), (F.col("trips") * F.col("more")).alias("trips"))
+    return routes.select("path", F.lit(len(legs)).alias("hops"), "trips")
 
 
 def bfs(graph: Graph, from_id: str, to_id: str, max_hops: int = 1) -> DataFrame:
-    """All shortest directed routes from ``from_id`` to ``to_id`` within ``max_hops``.
+    """All shortest directed routes from ``from_id`` to ``to_id`` within ``max_hops``."""
+    one = lambda name: graph.edges.sparkSession.createDataFrame([(name,)], "id string")
+    return shortest_routes(graph, one(from_id), one(to_id), max_hops)
+
 
-    Output: path (ids joined by '>'), hops, trips (product of the parallel
-    edge counts of its legs, i.e. the number of trip-level paths).  A route
-    of the least length never repeats a vertex.  Steps:
+def pagerank(graph: Graph, reset: float = 0.15, tolerance: float = 1e-5) -> DataFrame:
+    """(id, pagerank) of every vertex with an edge: reset + (1 - reset) * the shares that arrive.
 
-    1. collapse parallel edges to (src, dst, trips);
-    2. forward BFS distances from the source until the target is reached;
-    3. backward distances from the target over the same depth;
-    4. keep only edges (u, v) with d_from(u) + 1 + d_to(v) == k and extend
-       paths layer by layer along them.
+    A vertex hands its value on in equal shares along its edges; one without outgoing edges hands
+    on nothing.  Each round applies these equations to the values of the one before.  A round
+    shrinks the total error by (1 - reset) at least, so the total change bounds what is left,
+    and rounds end when that is below ``tolerance`` of the smallest possible value.
     """
-    spark = graph.edges.sparkSession
-    schema = "path string, hops int, trips bigint"
     links = graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("trips"))
-    if from_id == to_id:
-        present = (graph.edges.where((F.col("src") == from_id) | (F.col("dst") == from_id))
-                   .limit(1).count())
-        if present:
-            return spark.createDataFrame([(from_id, 0, 1)], schema)
-        return spark.createDataFrame([], schema)
-    fwd, k = _distances(spark, links, F.col("v") == from_id, "src", "dst", max_hops,
-                        F.col("v") == to_id)
-    if k is None:
-        return spark.createDataFrame([], schema)
-    if k == 1:
-        useful = links.where((F.col("src") == from_id) & (F.col("dst") == to_id)).withColumn(
-            "df", F.lit(0))
-    else:
-        back, _ = _distances(spark, links, F.col("v") == to_id, "dst", "src", k, None)
-        f = fwd.select(F.col("v").alias("src"), F.col("dist").alias("df"))
-        b = back.select(F.col("v").alias("dst"), F.col("dist").alias("db"))
-        useful = (links.join(f, "src").join(b, "dst")
-                  .where(F.col("df") + 1 + F.col("db") == k)
-                  .select("src", "dst", "trips", "df")).checkpoint()
-    paths = (useful.where(F.col("df") == 0)
-             .select(F.concat_ws(">", F.col("src"), F.col("dst")).alias("path"),
-                     F.col("dst").alias("last"), F.col("trips")))
-    for layer in range(1, k):
-        step = useful.where(F.col("df") == layer).select(
-            F.col("src").alias("last"), F.col("dst").alias("_q_next"),
-            F.col("trips").alias("_q_t"))
-        paths = (paths.join(step, "last")
-                 .select(F.concat_ws(">", F.col("path"), F.col("_q_next")).alias("path"),
-                         F.col("_q_next").alias("last"),
-                         (F.col("trips") * F.col("_q_t")).alias("trips"))).checkpoint()
-    return paths.where(F.col("last") == to_id).select(
-        "path", F.lit(k).cast("int").alias("hops"), F.col("trips").cast("long").alias("trips"))
+    out = links.groupBy("src").agg(F.sum("trips").alias("all"))
+    shares = stored(links.join(out, "src").select("src", "dst", (F.col("trips") / F.col("all")).alias("share")), "shares")
+    vertices = stored(shares.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "vertices")
+    ranks = stored(vertices.select("id", F.lit(1.0).alias("pagerank"), F.lit(1.0).alias("change")), "ranks")
+    while True:
+        passed = shares.join(ranks.select(F.col("id").alias("src"), "pagerank"), "src").groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.col("pagerank") * F.col("share")).alias("arrived"))
+        value = F.lit(reset) + (1 - reset) * F.coalesce("arrived", F.lit(0.0))
+        after = stored(ranks.join(passed, "id", "left").select(
+            "id", value.alias("pagerank"), F.abs(value - F.col("pagerank")).alias("change")), "ranks")
+        discard(ranks)
+        ranks = after
+        change = ranks.agg(F.sum("change")).first()[0] or 0.0
+        if change * (1 - reset) <= tolerance * reset * reset:
+            return ranks.select("id", "pagerank")
