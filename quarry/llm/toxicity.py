@@ -3,9 +3,10 @@
 Every word has a score: how much likelier it is in toxic texts than in others, as a log
 ratio smoothed by a Dirichlet prior with the frequencies of all labelled texts.  Words whose
 ratio may be chance share one slightly negative score.  A scan in linear time finds every
-maximal segment of a text, the passages whose score no extension or cut improves.  Longer texts reach high scores by chance more often; extreme-value
-statistics turn a segment's score into evidence that is comparable between texts, and a
-logistic curve fitted on the labelled sample turns a text's evidence into a probability.
+maximal segment of a text, the passages whose score no extension or cut improves.  Longer
+texts reach high scores by chance more often; extreme-value statistics of the best segments
+together give evidence that is comparable between texts, and a logistic curve fitted on the
+labelled sample turns a text's evidence into a probability.
 
 NULL and empty texts have no segments and get the score of a text without evidence.
 """
@@ -35,8 +36,6 @@ STEM_LETTERS = 4
 #: Weight of the prior as a share of all labelled words, and the least number of standard
 #: errors of a kept score.
 PRIOR_SHARE, SIGNIFICANT = 0.05, 3.5
-#: Words and stems that keep a score of their own; the most significant are kept.
-SCORED_UNITS = 50_000
 #: Evidence of the weakest segment that is reported; chance gives e to the minus this in a text.
 LEAST_SCORE = 3.0
 
@@ -61,7 +60,8 @@ class WordScores(NamedTuple):
 def fit_scores(texts: DataFrame) -> WordScores:
     """Log-odds of words and stems between toxic and other texts among (text, label) rows.
 
-    A text counts once for each of its words, so that one that repeats itself has no more say.
+    A text counts once for each of its words, so that one that repeats itself has no more say,
+    and a stem once for each different word that has it.
     """
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +69,7 @@ def fit_scores(texts: DataFrame) -> WordScores:
             found, labels = [], []
             for text, label in zip(as_bytes(batch["text"]), batch["label"].to_pylist()):
                 words = set(plain_words(text))
-                both = words | {w.decode(errors="replace")[:STEM_LETTERS].encode() + b"*" for w in words}
+                both = [*words, *[w.decode(errors="replace")[:STEM_LETTERS].encode() + b"*" for w in words]]
                 found += both
                 labels.append(np.full(len(both), label))
             yield pa.RecordBatch.from_arrays(
@@ -85,7 +85,7 @@ def fit_scores(texts: DataFrame) -> WordScores:
     score = odds(F.col("toxic"), toxic_all) - odds(F.col("clean"), clean_all)
     error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     kept = (counts.select("unit", score.alias("score"), (F.abs(score) / error).alias("z"), "toxic", "clean")
-            .where(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "unit").limit(SCORED_UNITS).collect())
+            .where(F.col("z") >= SIGNIFICANT).orderBy("unit").collect())  # at most the words of the bounded sample
     scores = {bytes(r.unit): float(r.score) for r in kept}
     # All other words: slightly likelier in clean texts, so that a segment ends without new evidence.
     other = -0.1
@@ -103,32 +103,52 @@ def fit_scores(texts: DataFrame) -> WordScores:
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) in one pass over the positive scores.
 
-    Each new segment is joined with the earlier ones that it improves on, and each segment
-    joins the list once, which keeps the pass linear.
+    Each new segment is joined with the earlier ones that it improves on.  A segment knows the
+    last one before it that starts lower, and what lies between is never looked at again,
+    which keeps the pass linear.
     """
-    places = np.flatnonzero(scores > 0)
     before = np.concatenate([[0.0], np.cumsum(scores)])
     found: list[tuple[int, int, float, float]] = []  # start, end, sums before the start and at the end
-    for i in places.tolist():
+    lower: list[int] = []
+    for i in np.flatnonzero(scores > 0).tolist():
         start, low, end, high = i, float(before[i]), i + 1, float(before[i + 1])
-        while found:
+        while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = lower[k]
             if k < 0 or found[k][3] >= high:
                 break
             start, low = found[k][0], found[k][2]
-            del found[k:]
+            del found[k:], lower[k:]
         found.append((start, end, low, high))
+        lower.append(k)
     return [(a, b, high - low) for a, b, low, high in found]
 
 
+def joint_evidence(scores: list[float], rate: float, words: int) -> float:
+    """How unlikely the best segments of a text of so many words are by chance, as minus a logarithm.
+
+    The r best segments together reach a sum t of their scaled and length-corrected scores with
+    a chance of about e^-t t^(r-1) / (r! (r-1)!); the least likely number of segments counts.
+    """
+    if not scores:
+        return -math.log(words + 1)
+    best, total = -math.inf, 0.0
+    for r, score in enumerate(sorted(scores, reverse=True), 1):
+        gain = rate * score - math.log(words + 1)
+        total += gain
+        best = max(best, total - (r - 1) * math.log(max(total, 1)) + math.lgamma(r + 1) + math.lgamma(r) if total > 0 or r == 1 else -math.inf)
+        if gain <= 0:
+            break
+    return best
+
+
 def find_toxic_segments(text: Column, model: WordScores) -> Column:
     """Segments of each text that chance does not explain, and the evidence of all together.
 
     The evidence of a segment is its scaled score less the logarithm of the text's length: chance
-    gives e to the minus this such segments in a text of that length.  A text has the evidence of
-    its reported segments, or else of its best one, so stray words do not add up with length.
+    gives e to the minus this such segments in a text of that length.  Segments that fall short of
+    the correction for length add nothing, so stray words do not make a long text toxic.
     """
 
     @F.arrow_udf(SEGMENTS)
@@ -144,8 +164,7 @@ def find_toxic_segments(text: Column, model: WordScores) -> Column:
                 chance = math.log(len(words) + 1)
                 segments = maximal_segments(scores)
                 found = [s for s in segments if model.rate * s[2] - chance >= LEAST_SCORE]
-                best = max((s for _, _, s in segments), default=0.0)
-                out.append({"evidence": sum(model.rate * s - chance for _, _, s in found) if found else model.rate * best - chance,
+                out.append({"evidence": joint_evidence([s for _, _, s in segments], model.rate, len(words)),
                             "segments": [{"start": a, "end": b, "score": s} for a, b, s in found]})
             yield pa.array(out, kind)
 

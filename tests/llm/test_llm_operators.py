@@ -319,3 +319,34 @@ def test_larger_sets_never_use_fewer_cells():
             sizes = [n for n in range(1 << band, 3 << band) if near_duplicates.most_differences(n, percent)]
             used = [near_duplicates._cells_used(n, band, percent) for n in sizes]
             assert used == sorted(used), (percent, band)
+
+
+def test_segments_are_maximal_and_found_in_linear_time():
+    import time
+
+    def plain(scores, offset=0):
+        """Best segment (the longest, then the first of those with the largest sum), then the same on both sides."""
+        best, sums = None, np.concatenate([[0.0], np.cumsum(scores)])
+        for a in range(len(scores)):
+            for b in range(a + 1, len(scores) + 1):
+                if sums[b] - sums[a] > (best[2] if best else 0) + 1e-9:
+                    best = (a, b, sums[b] - sums[a])
+        if best is None:
+            return []
+        a, b, score = best
+        return [*plain(scores[:a], offset), (a + offset, b + offset, score), *plain(scores[b:], offset + b)]
+
+    rng = np.random.default_rng(23)
+    for _ in range(200):
+        scores = rng.normal(-0.2, 1, rng.integers(0, 25))
+        got, expected = toxicity.maximal_segments(scores), plain(scores)
+        assert [s[:2] for s in got] == [s[:2] for s in expected]
+
+    def seconds(n):
+        start = time.process_time()
+        toxicity.maximal_segments(np.tile([1.0, -1.5], n))
+        toxicity.maximal_segments(np.tile([1.5, -1.0], n))
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(160_000) < 8 * seconds(40_000) + 0.2
