@@ -181,7 +181,7 @@ def holdout_per_user(df: DataFrame, user: str, order_by, start: int = 1, stop: i
     ``max_test > 0`` only the first ``max_test`` candidates in the global
     order (user, then ``order_by``) stay in test.
     """
-    keyed = df.withColumn("_q_rid", F.monotonically_increasing_id())
+    keyed = stored(df.withColumn("_q_rid", F.monotonically_increasing_id()), "numbered")  # ids must not be drawn twice
     ranked = top_n_per_group(keyed, [user], order_by, stop, rank_col="_q_rank",
                              salts=salts, tie_breaker="_q_rid")
     chosen = ranked.where(F.col("_q_rank") >= start).select("_q_rid", user, *_cols(order_by))

@@ -8,7 +8,7 @@ start with 'host' and contain 'bytes'; they are removed wherever they occur.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import ordered as O
@@ -26,6 +26,8 @@ SECOND_DAY = "20160831"
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 0
 TAIL_LINES = 20
+#: Seconds without a request after which a visit has ended.
+SESSION_GAP = 1800
 FIELDS = ["host", "logname", "time", "method", "url", "response", "bytes"]
 
 
@@ -125,6 +127,50 @@ def parse_fields(logs: DataFrame) -> DataFrame:
         F.get(parts, 6).try_cast("long").alias("bytes"))
 
 
+def request_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` (with a column ``line``) with the typed ``request`` in each, NULL where a line is malformed.
+
+    A request has exactly seven fields; its time and response are digits only, and so are its
+    bytes unless they are '-', which gives NULL.
+    """
+    part = lambda i: F.get(F.split("line", "\t", -1), F.lit(i))
+    digits = lambda i, kind: F.when(part(i).rlike(r"^[0-9]+\z"), part(i).try_cast(kind))
+    seconds = digits(2, "long")
+    event_time = F.when(seconds <= EPOCH_RANGE[1], F.timestamp_seconds(seconds))
+    fields = F.struct(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).alias("day"), part(0).alias("host"),
+                      part(1).alias("logname"), event_time.alias("event_time"), part(3).alias("method"), part(4).alias("url"),
+                      digits(5, "int").alias("response"), digits(6, "long").alias("bytes"))
+    well_formed = (F.size(F.split("line", "\t", -1)) == len(FIELDS)) & event_time.isNotNull() & digits(5, "int").isNotNull() & (
+        digits(6, "long").isNotNull() | (part(6) == "-"))
+    return lines.withColumn("request", F.when(well_formed, fields))
+
+
+def sessions(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Visits of each host: requests of which none comes more than ``gap`` seconds after the one before.
+
+    Requests in the same stretch of ``gap`` seconds always belong together.  They are summed per
+    host and stretch before the shuffle, so a host with a large share of all lines arrives as
+    a few rows from each task; then only neighbouring stretches are compared.
+    """
+    parts = F.split(F.col("line"), "\t", -1)
+    digits = lambda i: F.when(F.get(parts, F.lit(i)).rlike(r"^[0-9]+\z"), F.get(parts, F.lit(i)).try_cast("long"))
+    requests = logs.where(~header_line()).select(parts[0].alias("host"), digits(2).alias("time"), digits(6).alias("bytes")).where(
+        F.col("time") <= EPOCH_RANGE[1])
+    stretches = requests.groupBy("host", F.floor(F.col("time") / gap).alias("stretch")).agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+    in_order = Window.partitionBy("host").orderBy("stretch")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    numbered = stretches.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_order))
+    return numbered.groupBy("host", "session").agg(
+        F.timestamp_seconds(F.min("first")).alias("started_at"), F.timestamp_seconds(F.max("last")).alias("ended_at"),
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")).drop("session")
+
+
+def log_sessions(spark: SparkSession, root: str, gap: int = SESSION_GAP) -> DataFrame:
+    """Visits of each host over all log files, with their length, requests and bytes."""
+    return sessions(_logs(spark, root), gap)
+
+
 def log_fields_parse(spark: SparkSession, root: str) -> DataFrame:
     """Typed fields of every non-header log line."""
     return parse_fields(_logs(spark, root))
@@ -249,3 +295,27 @@ LOG_RESPONSE_CODES_SQL = f"""
            CAST(count(*) AS BIGINT) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
     FROM ({LOG_FIELDS_PARSE_SQL}) GROUP BY 1, 2
 """
+
+LOG_SESSIONS_SQL = f"""
+    WITH fields AS (SELECT string_split(line, chr(9)) AS p FROM server_logs WHERE {_NOT_HEADER}),
+    requests AS (
+        SELECT p[1] AS host, TRY_CAST(p[3] AS BIGINT) AS time,
+               CASE WHEN regexp_full_match(p[7], '[0-9]+') THEN TRY_CAST(p[7] AS BIGINT) END AS bytes
+        FROM fields WHERE regexp_full_match(p[3], '[0-9]+') AND TRY_CAST(p[3] AS BIGINT) <= {EPOCH_RANGE[1]}),
+    marked AS (SELECT *, coalesce(time - lag(time) OVER (PARTITION BY host ORDER BY time) > {SESSION_GAP}, true) AS starts FROM requests),
+    numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY host ORDER BY time) AS n FROM marked)
+    SELECT host, to_timestamp(min(time)) AS started_at, to_timestamp(max(time)) AS ended_at,
+           CAST(count(*) AS BIGINT) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
+    FROM numbered GROUP BY host, n
+"""
+
+REQUEST_TABLE_SQL = f"""
+    WITH lines AS (SELECT DISTINCT line FROM server_logs WHERE {_NOT_HEADER}),
+    fields AS (SELECT string_split(line, chr(9)) AS p FROM lines),
+    typed AS (SELECT p, TRY_CAST(p[3] AS BIGINT) AS time, TRY_CAST(p[6] AS INTEGER) AS response, TRY_CAST(p[7] AS BIGINT) AS bytes
+              FROM fields WHERE len(p) = 7 AND regexp_full_match(p[3], '[0-9]+') AND regexp_full_match(p[6], '[0-9]+')
+                AND regexp_full_match(p[7], '[0-9]+|-'))
+    SELECT CAST(to_timestamp(time) AT TIME ZONE 'UTC' AS DATE) AS day, p[1] AS host, p[2] AS logname, to_timestamp(time) AS event_time,
+           p[4] AS method, p[5] AS url, response, bytes
+    FROM typed WHERE time <= {EPOCH_RANGE[1]} AND response IS NOT NULL AND (bytes IS NOT NULL OR p[7] = '-')
+"""

@@ -65,6 +65,36 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     return reader.load(path)
 
 
+#: Stands for NULL while a delimited file is read.  It is no character, so no text holds it.
+_NO_VALUE = "\uffff"
+#: The column that keeps a line whose fields don't have the declared types.
+UNREADABLE = "unreadable_line"
+
+
+def write_exact(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
+    """Write delimited text with a header that ``read_exact`` reads back value for value.
+
+    Text is quoted where it has to be, with quotes inside doubled, and keeps its outer spaces.
+    Empty text is written as two quotes and NULL as nothing.
+    """
+    (df.write.mode(mode).option("sep", sep).option("header", True).option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path
+
+
+def read_exact(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",") -> DataFrame:
+    """Read what ``write_exact`` wrote, or any file like it, with declared column types.
+
+    Values may hold separators, quotes and line breaks.  A line that doesn't fit the types is kept
+    whole in the column ``unreadable_line``, which is NULL for all others.
+    """
+    typed = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    typed = T.StructType([*typed.fields, T.StructField(UNREADABLE, T.StringType())])
+    return (spark.read.schema(typed).option("sep", sep).option("header", True).option("escape", '"').option("nullValue", _NO_VALUE)
+            .option("emptyValue", "").option("multiLine", True).option("columnNameOfCorruptRecord", UNREADABLE)
+            .option("enforceSchema", False).csv(path))
+
+
 def write_lines(df: DataFrame, path: str, cols: Sequence[str], sep: str = ", ",
                 mode: str = "overwrite") -> str:
     """Format rows as text lines (NULL parts become empty text) and save part files."""
