@@ -131,18 +131,24 @@ def links(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray
     return np.repeat(a, size[group_a]) << 32 | b[_ranges(first[group_a], size[group_a])]
 
 
-def group_text(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> str:
-    """The groups of a text as ``a1,a2|b1;a3|b2,b3``."""
+@lru_cache(maxsize=2)
+def _marked_ids(count: int) -> list[str]:
+    """Every id below ``count`` with each of the marks that can follow it."""
+    return [f"{i}{mark}" for i in range(count) for mark in ",|;"]
 
-    def side(ids: np.ndarray, group: np.ndarray) -> list[str]:
-        ends = np.flatnonzero(np.diff(group, append=-1)).tolist()
-        names, start, out = list(map(str, ids.tolist())), 0, []
-        for end in ends:
-            out.append(names[start] if end == start else ",".join(names[start:end + 1]))
-            start = end + 1
-        return out
 
-    return ";".join(map("|".join, zip(side(a, group_a), side(b, group_b))))
+def group_text(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> str:
+    """The groups of a text as ``a1,a2|b1;a3|b2,b3``."""
+    if not len(a):
+        return ""
+    side = np.empty(len(a) + len(b) + 1, np.int64)  # twice the group, and one more on the second side
+    ids = np.empty(len(a) + len(b), np.int64)
+    at_a = np.arange(len(a)) + np.searchsorted(group_b, group_a)
+    at_b = np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")
+    ids[at_a], ids[at_b], side[at_a], side[at_b], side[-1] = a, b, 2 * group_a, 2 * group_b + 1, 2 * group_a[-1] + 2
+    mark = np.where(side[1:] == side[:-1], 0, 1 + (side[:-1] & 1))
+    names = _marked_ids(1 << max(16, int(ids.max()).bit_length()))
+    return "".join(map(names.__getitem__, (3 * ids + mark).tolist()))[:-1]
 
 
 _ALIGNED = ("id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
