@@ -23,6 +23,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quarry.operators.features import dot
 
@@ -30,7 +31,9 @@ VEC = "_q_vec"
 
 
 def with_vector(df: DataFrame, features: str) -> DataFrame:
-    return df.withColumn(VEC, array_to_vector(F.col(features)))
+    """Features as a vector; those that are one already, maybe sparse, stay as they are."""
+    is_array = isinstance(df.schema[features].dataType, ArrayType)
+    return df.withColumn(VEC, array_to_vector(F.col(features)) if is_array else F.col(features))
 
 
 # ------------------------------------------------------------ logistic models

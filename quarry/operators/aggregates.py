@@ -238,9 +238,8 @@ def count_histogram(counts: DataFrame, count_col: str, width: int = 10,
     spark = counts.sparkSession
     binned = (counts.groupBy(F.floor(F.col(count_col) / width).cast("long").alias("_q_b"))
               .agg(F.count(F.lit(1)).alias(out_col)))
-    top = binned.agg(F.max("_q_b").alias("_q_max"))
-    grid = (spark.range(1).crossJoin(top)
-            .select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("_q_max"))).alias("_q_b")))
+    top = binned.agg(F.max("_q_b")).first()[0]
+    grid = spark.range(0 if top is None else top + 1).select(F.col("id").alias("_q_b"))
     return (grid.join(binned, "_q_b", "left")
             .select((F.col("_q_b") * width).alias("bin_start"),
                     (F.col("_q_b") * width + width).alias("bin_end"),

@@ -155,38 +155,42 @@ class Rule:
     predicate: str | None = None
 
 
-def _violations(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
-    df = tables[rule.table]
-    cols = list(rule.columns or df.columns)
+def _row_check(rule: Rule, df: DataFrame) -> Column | None:
+    """The condition under which one row breaks the rule; None for rules that compare rows."""
     if rule.kind == "not_null":
-        any_null = F.lit(False)
-        for c in cols:
-            any_null = any_null | F.col(c).isNull()
-        return df.agg(F.count_if(any_null).alias("violations"))
-    if rule.kind == "unique":
-        dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_q_n")).where(F.col("_q_n") > 1)
-        return dup.agg(F.count(F.lit(1)).alias("violations"))
+        return F.exists(F.array(*[F.col(c).isNull() for c in rule.columns or df.columns]), lambda missing: missing)
     if rule.kind == "enum":
-        c = F.col(cols[0])
-        bad = c.isNull() | ~c.isin(*rule.values)
-        return df.agg(F.count_if(bad).alias("violations"))
-    if rule.kind == "foreign_key":
-        ref = tables[rule.ref_table].select(
-            *[F.col(r).alias(c) for c, r in zip(cols, rule.ref_columns)]).distinct()
-        present = df
-        for c in cols:
-            present = present.where(F.col(c).isNotNull())
-        return present.join(ref, cols, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+        return F.col(rule.columns[0]).isNull() | ~F.col(rule.columns[0]).isin(*rule.values)
     if rule.kind == "violation":
-        return df.agg(F.count_if(F.expr(rule.predicate)).alias("violations"))
-    raise ValueError(f"unknown rule kind {rule.kind!r}")
+        return F.expr(rule.predicate)
+    return None
+
+
+def _violations(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
+    """One row with the violations of a rule that compares rows."""
+    df, cols = tables[rule.table], list(rule.columns or tables[rule.table].columns)
+    if rule.kind == "unique":
+        broken = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_q_n")).where(F.col("_q_n") > 1)
+    elif rule.kind == "foreign_key":
+        ref = tables[rule.ref_table].select(*[F.col(r).alias(c) for c, r in zip(cols, rule.ref_columns)]).distinct()
+        broken = df.dropna("any", subset=cols).join(ref, cols, "left_anti")
+    else:
+        raise ValueError(f"unknown rule kind {rule.kind!r}")
+    return broken.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule.name).alias("rule"), "violations")
 
 
 def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Violations per rule, one row each (zero counts included)."""
-    parts = [_violations(tables, r).select(F.lit(r.name).alias("rule"),
-                                           F.col("violations").cast("long"))
-             for r in rules]
+    """Violations per rule, one row each (zero counts included).
+
+    All rules of a table that look at one row at a time are counted in one scan.
+    """
+    checks = {r.name: (r.table, _row_check(r, tables[r.table])) for r in rules}
+    parts = [_violations(tables, r) for r in rules if checks[r.name][1] is None]
+    for table, df in tables.items():
+        own = {name: check for name, (of, check) in checks.items() if of == table and check is not None}
+        if own:
+            counts = df.agg(*[F.count_if(check).alias(name) for name, check in own.items()])
+            parts.append(counts.unpivot([], list(own), "rule", "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.union(p)

@@ -100,8 +100,7 @@ def transfer_hubs(spark: SparkSession, root: str, lo: float = 0.9, hi: float = 1
     """The ten airports with the lowest in/out trip ratio between 0.9 and 1.1, with city."""
     flights, airports = load(spark, root)
     graph = trip_graph(flights, airports)
-    listings = R.referenced(airports, flights, "iata", ["origin", "destination"])
-    return G.transfer_hubs(graph, listings, lo, hi, k)
+    return G.transfer_hubs(graph, airports, lo, hi, k)
 
 
 def route_bfs(spark: SparkSession, root: str, from_code: str = HUB,

@@ -8,6 +8,8 @@ start with 'host' and contain 'bytes'; they are removed wherever they occur.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,9 +47,19 @@ def header_line() -> Column:
     return R.is_header("line", HEADER_START, HEADER_WORD)
 
 
-def lines_of(logs: DataFrame, files: Column) -> DataFrame:
-    """The lines of the log files selected by ``files``, as ``value``."""
-    return logs.where(files).select(F.col("line").alias("value"))
+def chosen(files: Column | Sequence[str]) -> Column:
+    """The log files meant by a list of their names or by a condition on ``file_name``."""
+    return files if isinstance(files, Column) else F.col("file_name").isin(*files)
+
+
+def _both(a, b) -> tuple[Column, Column]:
+    """The two sets of files that a job compares, by default those of the first and the last day."""
+    return chosen(day_files(FIRST_DAY) if a is None else a), chosen(day_files(SECOND_DAY) if b is None else b)
+
+
+def lines_of(logs: DataFrame, files: Column | Sequence[str]) -> DataFrame:
+    """The lines of the ``chosen`` log files, as ``value``."""
+    return logs.where(chosen(files)).select(F.col("line").alias("value"))
 
 
 def merged_clean(logs: DataFrame, a: Column, b: Column) -> DataFrame:
@@ -68,7 +80,7 @@ def common_entries(logs: DataFrame, a: Column, b: Column, by: str = "line") -> D
     return R.intersect(la, lb)
 
 
-def log_merge_clean(spark: SparkSession, root: str, a: Column | None = None, b: Column | None = None,
+def log_merge_clean(spark: SparkSession, root: str, a: Column | Sequence[str] | None = None, b: Column | Sequence[str] | None = None,
                     output: str | None = None) -> DataFrame:
     """Whole log job: clean combined lines, a 10% sample with replacement and the common lines.
 
@@ -76,8 +88,7 @@ def log_merge_clean(spark: SparkSession, root: str, a: Column | None = None, b:
     ``common``.  The clean combined lines are returned.
     """
     logs = _logs(spark, root)
-    a = a if a is not None else day_files(FIRST_DAY)
-    b = b if b is not None else day_files(SECOND_DAY)
+    a, b = _both(a, b)
     output = output or scratch_path(spark, "log_merge")
     keyed = R.union_all(logs.where(a).withColumn("_q_set", F.lit("a")),
                         logs.where(b).withColumn("_q_set", F.lit("b")))
@@ -90,15 +101,18 @@ def log_merge_clean(spark: SparkSession, root: str, a: Column | None = None, b:
     return clean.select(F.col("line").alias("value"))
 
 
-def common_log_entries(spark: SparkSession, root: str, by: str = "line") -> DataFrame:
-    """Distinct lines (or hosts) present in both the first and the second day's logs."""
-    return common_entries(_logs(spark, root), day_files(FIRST_DAY), day_files(SECOND_DAY), by)
+def common_log_entries(spark: SparkSession, root: str, by: str = "line", a: Column | Sequence[str] | None = None,
+                       b: Column | Sequence[str] | None = None) -> DataFrame:
+    """Distinct lines (or hosts) present in both sets of log files."""
+    return common_entries(_logs(spark, root), *_both(a, b), by)
 
 
-def log_lines_only_in_first(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the first set that never occur in the second, repeats kept."""
+def log_lines_only_in_first(spark: SparkSession, root: str, a: Column | Sequence[str] | None = None,
+                            b: Column | Sequence[str] | None = None) -> DataFrame:
+    """Lines of the first set of log files that never occur in the second, repeats kept."""
     logs = _logs(spark, root)
-    return R.subtract(lines_of(logs, day_files(FIRST_DAY)), lines_of(logs, day_files(SECOND_DAY)))
+    first, second = _both(a, b)
+    return R.subtract(lines_of(logs, first), lines_of(logs, second))
 
 
 def log_sample_with_replacement(spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION,

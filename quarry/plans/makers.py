@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalar import postcode_prefix
 from quarry.operators import relational as R
-from quarry.sources.files import read_csv
+from quarry.session import scratch_path
+from quarry.sources.files import read_exact, write_exact
 from quarry.sources.tables import read_table, table_schema
 
 UNKNOWN = "Unknown"
@@ -29,20 +30,23 @@ def region_per_response(survey: DataFrame, regions: DataFrame) -> DataFrame:
 def read_survey(spark: SparkSession, path: str) -> DataFrame:
     """Read a survey export: CSV with a header line (skipped) or a parquet table."""
     if path.endswith(".csv"):
-        return read_csv(spark, path, header=True, schema=table_schema("makerspaces"))
+        return read_exact(spark, path, table_schema("makerspaces"))
     return spark.read.schema(table_schema("makerspaces")).parquet(path)
 
 
-def sites_per_region(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Whole makerspace job: responses per region, optionally written to ``output``."""
-    survey = read_table(spark, root, "makerspaces")
+def sites_per_region(spark: SparkSession, root: str, output: str | None = None, source: str | None = None) -> DataFrame:
+    """Whole makerspace job: read the survey file with its header and write the responses per region.
+
+    ``source`` is the survey file; where none is given, it is first written from the table below ``root``.
+    """
+    source = source or write_exact(read_table(spark, root, "makerspaces"), scratch_path(spark, "survey") + ".csv")
+    output = output or scratch_path(spark, "sites-per-region")
+    survey = read_survey(spark, source)
     regions = read_table(spark, root, "postcode_regions")
     counts = (region_per_response(survey, regions).groupBy("region")
               .agg(F.count(F.lit(1)).alias("sites")))
-    if output:
-        counts.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return counts
+    counts.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
 
 
 def postcode_region_lookup(spark: SparkSession, root: str) -> DataFrame:

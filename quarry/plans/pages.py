@@ -21,7 +21,7 @@ from quarry.models import tuning as T
 from quarry.operators import cleaning as C
 from quarry.operators import features as E
 from quarry.session import cut_lineage, scratch_path
-from quarry.sources.files import read_csv, write_csv
+from quarry.sources.files import read_exact, write_csv, write_exact
 from quarry.sources.tables import PAGE_FEATURE_COLUMNS, read_table, table_schema
 
 FEATURES = PAGE_FEATURE_COLUMNS
@@ -36,7 +36,7 @@ ALGORITHMS = ("LR", "DT", "RF", "GBT", "NB", "SVM")
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read the labelled page table: a tab-separated export with a header, or parquet."""
     if path.endswith((".tsv", ".txt", ".csv")):
-        return read_csv(spark, path, sep="\t", header=True, schema=table_schema("page_features"))
+        return read_exact(spark, path, table_schema("page_features"), sep="\t")
     return spark.read.schema(table_schema("page_features")).parquet(path)
 
 
@@ -219,10 +219,18 @@ def classify(pages: DataFrame, algorithm: str = DEFAULT_ALGORITHM) -> Classifier
 
 
 def page_classifier(spark: SparkSession, root: str, algorithm: str = DEFAULT_ALGORITHM,
-                    output: str | None = None, single_file: bool = True) -> DataFrame:
-    """Whole classification command: train, score held-out pages, export predictions as CSV."""
-    run = classify(_pages(spark, root), algorithm)
+                    output: str | None = None, single_file: bool = True, source: str | None = None) -> DataFrame:
+    """Whole classification command: read the tab-separated pages, train, score held-out pages.
+
+    ``source`` is the file of pages; where none is given, it is first written from the table below
+    ``root``.  Predictions are exported to ``output`` as CSV; the accuracies and the number of pages
+    of unknown category are written to a folder beside it, ``-reports``.
+    """
     output = output or scratch_path(spark, "page_predictions")
+    source = source or write_exact(_pages(spark, root), scratch_path(spark, "pages") + ".tsv", sep="\t")
+    run = classify(read_pages(spark, source), algorithm)
+    for name in ("train_accuracy", "test_accuracy", "unknown_category"):
+        getattr(run, name).write.json(f"{output}-reports/{name}")
     write_csv(run.predictions, output, header=True, single_file=single_file)
     return spark.read.schema("urlid bigint, label double, prediction double").option(
         "header", True).csv(output)

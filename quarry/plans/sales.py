@@ -125,9 +125,17 @@ def run_sales_model(sales: DataFrame, reg: float = 0.0) -> SalesRun:
     return SalesRun(preds, before, after, by_type, metrics, model)
 
 
-def sales_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted sales of every row whose sales are unknown."""
-    return run_sales_model(_sales(spark, root)).predictions
+def sales_regression(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Whole sales job: predicted sales of every row whose sales are unknown.
+
+    Its reports are written below ``output``: missing values before and after cleaning, mean
+    sales per outlet type and how well the model fits the rows it learned from.
+    """
+    output = output or scratch_path(spark, "sales-reports")
+    run = run_sales_model(_sales(spark, root))
+    for name in ("missing_before", "missing_after", "sales_by_type", "training_metrics"):
+        getattr(run, name).write.json(f"{output}/{name}")
+    return run.predictions
 
 
 def sales_describe(spark: SparkSession, root: str) -> DataFrame:

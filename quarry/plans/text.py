@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalar import split_lines, split_spaces, split_whitespace
 from quarry.models import classifiers as M
+from quarry.models.metrics import accuracy
 from quarry.operators import aggregates as A
 from quarry.operators import features as E
 from quarry.operators import ordered as O
 from quarry.operators import relational as R
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stored
+from quarry.sources.files import read_libsvm
 from quarry.sources.tables import read_table
 
 GREP_NEEDLE = "Spark"
@@ -115,7 +117,7 @@ def _terms(documents: DataFrame) -> DataFrame:
 def tf_idf_terms(spark: SparkSession, root: str) -> DataFrame:
     """Term frequency times inverse document frequency of every term of every document."""
     docs = _documents(spark, root).where(F.col("text").isNotNull())
-    return E.tf_idf(_terms(docs), "doc_id", "term", docs)
+    return E.tf_idf(_terms(docs), "doc_id", "term", docs, store_counts=True)
 
 
 def hashed_term_counts(spark: SparkSession, root: str, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -152,15 +154,28 @@ def nearest_vectors(spark: SparkSession, root: str, query: int = QUERY_VECTOR,
     return E.nearest(_vectors(spark, root), "vec_id", "vector", query, k)
 
 
+def read_labelled_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """(vec_id, vector, label) from text lines ``label index:value ...``; vectors stay sparse, ids are numbered."""
+    rows = read_libsvm(spark, path).select(F.monotonically_increasing_id().alias("vec_id"), F.col("features").alias("vector"),
+                                           F.col("label").cast("int").alias("label"))
+    return stored(rows, "labelled-vectors")
+
+
 def perceptron_classifier(spark: SparkSession, root: str, hidden=(5, 4), seed: int = 1234,
-                          max_iter: int = 100, block: int = 128) -> DataFrame:
-    """Two-hidden-layer network on labelled vectors, fitted on 60% and scored on 40%."""
-    rows = _vectors(spark, root).where(F.col("label").isNotNull())
+                          max_iter: int = 100, block: int = 128, source: str | None = None, output: str | None = None) -> DataFrame:
+    """Two-hidden-layer network on labelled vectors, fitted on 60% and scored on 40%.
+
+    ``source`` names a sparse labelled text file to use instead of the table of embeddings.
+    The accuracy on the scored rows is written to ``output``.
+    """
+    rows = (read_labelled_vectors(spark, source) if source else _vectors(spark, root)).where(F.col("label").isNotNull())
     split = E.random_split(rows, [0.6, 0.4], seed, ["vec_id"])
     scored = M.perceptron(split.where("split = 'train'"), split.where("split = 'test'"),
                           "vector", "label", hidden=hidden, seed=seed, max_iter=max_iter,
                           block=block)
-    return scored.select("vec_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
+    scored = stored(scored.select("vec_id", F.col("label").cast("int"), F.col("prediction").cast("int")), "scored-vectors")
+    accuracy(scored).write.json(output or scratch_path(spark, "perceptron-accuracy"))
+    return scored
 
 
 # ------------------------------------------------------------ reference SQL

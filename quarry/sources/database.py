@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import path_exists
+from quarry.session import path_exists, stored
 
 
 def _source_frame(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -80,17 +80,15 @@ def import_incremental(spark: SparkSession, source: DataFrame | str, target: str
                        check_col: str, last_value) -> tuple[DataFrame, object]:
     """Append source rows with ``check_col > last_value`` to ``target``.
 
-    Returns the rows this run appended (read back from the target) and the
+    Returns the rows that this run appended, whatever earlier runs left there, and the
     new high-water mark, taken from the target itself.  A rerun from that
     mark appends nothing; rows at or below the mark, including later changes
     to them, are never seen.
     """
     src = _source_frame(spark, source)
-    new_rows = src.where(F.col(check_col) > F.lit(last_value))
-    new_rows.write.mode("append").parquet(target)
-    stored = spark.read.schema(src.schema).parquet(target)
-    mark = stored.agg(F.max(check_col)).first()[0]
-    appended = stored.where(F.col(check_col) > F.lit(last_value))
+    appended = stored(src.where(F.col(check_col) > F.lit(last_value)), "new-rows")
+    appended.write.mode("append").parquet(target)
+    mark = spark.read.schema(src.schema).parquet(target).agg(F.max(check_col)).first()[0]
     return appended, mark if mark is not None else last_value
 
 
