@@ -6,6 +6,8 @@ without its plus, a card number in other groups.  Every digit group and user nam
 therefore a node of a conditional random field.  Its own potential comes from its shape;
 neighbours form a chain; and nodes with equal digits or letters, however far apart, share
 a potential that favours one label for all.  Loopy message passing settles the labels.
+A user name that may well be an ordinary word, short and of letters only, has a potential of its
+own against it.
 
 Equal nodes exchange messages through one hub, so their number costs linear time.  The
 potentials of shapes are estimated from all the documents themselves, in which the patterns
@@ -17,6 +19,7 @@ NULL and empty texts have no spans.  Every text is labelled on its own.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -37,8 +40,10 @@ SAME, NEXT = 12.0, 0.2
 ROUNDS = 6
 #: Chance that a digit group is personal data when only its shape speaks for it.
 BY_SHAPE = 0.3
-#: Letters or digits that a node needs to be tied to equal ones.
+#: Digits that a number needs to be tied to equal ones.
 TIED_LENGTH = 7
+#: Log-potential against a user name, and what each of its characters and each that is no letter takes off.
+ORDINARY, PER_CHARACTER, PER_SIGN = 27.0, 2.0, 4.0
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -47,6 +52,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _GROUP = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 _DIGITS = re.compile(r"[^0-9]+")
+_NAME = re.compile(r"[\w.%+-]+@?")
 
 Span = tuple[int, int, int]
 
@@ -94,11 +100,13 @@ def _nodes(text: str, known: list[Span]) -> list[tuple[int, int, int, str, str]]
         if not taken[m.start():m.end()].any():
             digits = _DIGITS.sub("", m[0])
             nodes.append((*m.span(), -1, digits, _shape(m[0])))
-    names = {text[s:e].lower().partition("@")[0] for k, s, e in known if k == 0}
-    for name in sorted(n for n in names if len(n) >= TIED_LENGTH and not n.isalpha()):
-        for m in re.finditer(r"(?<![\w.])" + re.escape(name) + r"(?![\w.@])", text, re.IGNORECASE):
-            if not taken[m.start():m.end()].any():
-                nodes.append((*m.span(), -1, name, "name"))
+    if names := {text[s:e].lower().partition("@")[0] for k, s, e in known if k == 0}:
+        for m in _NAME.finditer(text):
+            name = m[0].strip(".").lower()
+            if name in names:
+                start = m.start() + len(m[0]) - len(m[0].lstrip("."))
+                if not taken[start:start + len(name)].any():
+                    nodes.append((start, start + len(name), -1, name, "name"))
     return sorted(nodes)
 
 
@@ -114,14 +122,19 @@ def _tie(key: str) -> str:
 
 def label_nodes(nodes: list[tuple[int, int, int, str, str]], shapes: dict[str, list[float]]) -> np.ndarray:
     """The likeliest kind of each node after message passing over chain and skip edges."""
+    if not nodes:
+        return np.zeros(0, int)
     labels = len(KINDS) + 1
     own = np.array([
         [0.0 if k == kind else -12.0 for k in range(labels)] if kind >= 0 else shapes.get(shape, shapes[""])
         for _, _, kind, _, shape in nodes])
     ties = defaultdict(list)
-    for i, node in enumerate(nodes):
-        if len(_tie(node[3])) >= TIED_LENGTH:
-            ties[_tie(node[3])].append(i)
+    for i, (_, _, _, key, shape) in enumerate(nodes):
+        if shape == "name":
+            signs = sum(not c.isalpha() for c in key)
+            own[i, OTHER] += max(0.0, ORDINARY - PER_CHARACTER * len(key) - PER_SIGN * signs)
+        if not key.isdigit() or len(key) >= TIED_LENGTH:
+            ties[_tie(key)].append(i)
     hub = np.full(len(nodes), -1)
     for h, members in enumerate(m for m in ties.values() if len(m) > 1):
         hub[members] = h
@@ -152,10 +165,8 @@ def personal_spans(text: str, shapes: dict[str, list[float]]) -> list[tuple[int,
     """(kind, start, end, found by pattern) of all personal data in a text."""
     known = pattern_spans(text)
     spans = [(*s, True) for s in known]
-    if known:
-        nodes = _nodes(text, known)
-        if len(nodes) > len(known):
-            spans += [(int(k), n[0], n[1], False) for n, k in zip(nodes, label_nodes(nodes, shapes)) if n[2] < 0 and k != OTHER]
+    nodes = _nodes(text, known)
+    spans += [(int(k), n[0], n[1], False) for n, k in zip(nodes, label_nodes(nodes, shapes)) if n[2] < 0 and k != OTHER]
     return sorted(spans)
 
 
@@ -172,9 +183,14 @@ def fit_shapes(documents: DataFrame, text: str = "text") -> dict[str, list[float
         out = []
         for t in texts.to_pylist():
             t = t or ""
-            known = {(s, e): k for k, s, e in pattern_spans(t) if k}
-            groups = [(_shape(m[0]), k) for m in _GROUP.finditer(t) for (s, e), k in known.items() if s <= m.start() < e]
-            out.append(list(Counter(f"{shape}:{kind}" for shape, kind in groups).items()))
+            known, groups = pattern_spans(t), Counter()
+            starts, ends = ([[s[i] for s in known if s[0] == k] for k in range(len(KINDS))] for i in (1, 2))
+            for m in _GROUP.finditer(t) if known else ():
+                for kind in range(1, len(KINDS)):
+                    at = bisect_right(starts[kind], m.start()) - 1
+                    if at >= 0 and m.start() < ends[kind][at]:
+                        groups[f"{_shape(m[0])}:{kind}"] += 1
+            out.append(list(groups.items()))
         return pa.array(out, pa.map_(pa.string(), pa.int32()))
 
     counts = documents.select(F.explode(counted(text))).groupBy("key").agg(F.sum("value").alias("n")).collect()

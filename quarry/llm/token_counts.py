@@ -125,12 +125,14 @@ def tokens_before(prefixes: Column, offset: Column) -> Column:
 
 def document_token_counts(spark: SparkSession, root: str, model_file: str | None = None,
                           limit: int = TOKEN_LIMIT) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens.
+    """Bytes and tokens of every document, whether it exceeds ``limit`` tokens, and how much of it fits.
 
+    ``fitting_characters`` is where the text has to be cut for that, the whole length if it fits.
     ``model_file`` defaults to the 32k piece model in the folder TOKENIZER_DIR.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    counted = documents.withColumn("n_tokens", prefix_counts(F.col("text"), model_file, keep_table=False)["n_tokens"])
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                          "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    counted = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                               prefix_counts(F.col("text"), model_file).alias("prefixes"))
+    return counted.select("doc_id", "n_bytes", "prefixes.n_tokens", (F.col("prefixes.n_tokens") > limit).alias("over_limit"),
+                          fitting_prefix(F.col("prefixes"), limit).alias("fitting_characters"))

@@ -229,6 +229,31 @@ def test_personal_data():
         assert [s[1:] for s in personal_data.pattern_spans(text) if s[0] == 0] == expected
 
 
+def test_user_names_return_without_their_address():
+    # Made-up names, only for this test.
+    shapes = {"": [-3.0] * 4 + [-0.4], "name": [-1.2, -8.0, -8.0, -8.0, -0.4]}
+    later = lambda text: {text[a:b] for _, a, b, known in personal_data.personal_spans(text, shapes) if not known}
+    assert later("annalopez@site.org or annalopez.") == {"annalopez"}
+    assert later("bob42@site.org, Bob42 and info@site.org for info; annalopezz") == {"Bob42"}
+    assert later("order 4565552186 and 4565552186") == set() == later("")
+
+
+def test_personal_data_takes_time_in_proportion_to_the_text():
+    import time
+
+    shapes = {"": [-3.0] * 4 + [-0.4], "name": [-1.2, -8.0, -8.0, -8.0, -0.4]}
+    # Made-up addresses and numbers, only for this test.
+    text = lambda n: " ".join(f"user{i}x@site.org user{i}x +1 456 555 {i:04d}," for i in range(n)) + " " + "a" * 9 * n + "@b.c " + "a." * 9 * n
+
+    def seconds(n):
+        start = time.process_time()
+        personal_data.personal_spans(text(n), shapes)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(8000) < 8 * seconds(2000) + 0.2
+
+
 def _labelled(spark, tmp_path, texts, labels, column):
     root = str(tmp_path)
     frame(spark, texts).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{root}/documents.parquet")
