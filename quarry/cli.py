@@ -14,11 +14,12 @@ import argparse
 import inspect
 import sys
 
-from quarry.plans import flights, hr, logs, makers, movies, orders, pages, sales, text
+from quarry.plans import (airports, flight_files, flights, hr, logs, makers, movies, orders, pages,
+                          recommendations, sales, text)
 from quarry.session import build_session
 from quarry.sources.tables import read_table
 
-MODULES = (flights, hr, logs, makers, movies, orders, pages, sales, text)
+MODULES = (airports, flight_files, flights, hr, logs, makers, movies, orders, pages, recommendations, sales, text)
 
 
 def jobs() -> dict:
