@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordered import hash_split, with_index
 from quarry.operators.relational import top_k
-from quarry.session import cut_lineage
+from quarry.session import stored
 
 
 def _c(col) -> Column:
@@ -219,14 +219,14 @@ def tf_idf(terms: DataFrame, id_col: str, term_col: str, documents: DataFrame,
     document counted in N.  Counting (document, term) pairs first makes a
     frequent term cost one row per document, not one per occurrence.  The
     counts feed both the weights and the document frequencies; with
-    ``store_counts`` they are checkpointed once instead of being recomputed
+    ``store_counts`` they are stored once instead of being recomputed
     from the terms (worth it when producing the terms is expensive).
     """
     tf = terms.groupBy(id_col, term_col).agg(F.count(F.lit(1)).alias("tf"))
     if store_counts:
         # both the weights and the document frequencies read the counts; storing them
         # once avoids tokenizing the documents twice
-        tf = cut_lineage(tf)
+        tf = stored(tf, "term-counts")
     dfreq = tf.groupBy(term_col).agg(F.count(F.lit(1)).alias("_q_df"))
     n_docs = documents.agg(F.count(F.lit(1)).alias("_q_n"))
     idf = (dfreq.crossJoin(F.broadcast(n_docs))

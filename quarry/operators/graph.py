@@ -79,16 +79,18 @@ def shortest_routes(graph: Graph, starts: DataFrame, goals: DataFrame, max_hops:
     """
     spark = graph.edges.sparkSession
     links = stored(graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("trips")), "links")
-    used = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    layers = [used.join(starts.select("id").distinct(), "id")]
-    goals = used.join(goals.select("id").distinct(), "id")
-    while (arrived := layers[-1].join(goals, "id")).isEmpty():
+    layers, goals = [starts.select("id").distinct()], goals.select("id").distinct()
+    arrived = layers[0].join(goals, "id")
+    if not arrived.isEmpty():
+        arrived = arrived.join(links.select(F.explode(F.array("src", "dst")).alias("id")), "id", "left_semi")
+    while arrived.isEmpty():
         if len(layers) > max_hops or layers[-1].isEmpty():
             return spark.createDataFrame([], "path string, hops int, trips bigint")
         reached = links.join(layers[-1].withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id")).distinct()
         for layer in layers:
             reached = reached.join(layer, "id", "left_anti")
         layers.append(stored(reached, "layer"))
+        arrived = layers[-1].join(goals, "id")
 
     legs = []
     for layer in reversed(layers[:-1]):
@@ -105,7 +107,7 @@ def shortest_routes(graph: Graph, starts: DataFrame, goals: DataFrame, max_hops:
 
 def bfs(graph: Graph, from_id: str, to_id: str, max_hops: int = 1) -> DataFrame:
     """All shortest directed routes from ``from_id`` to ``to_id`` within ``max_hops``."""
-    one = lambda name: graph.edges.sparkSession.createDataFrame([(name,)], "id string")
+    one = lambda name: graph.edges.sparkSession.range(1).select(F.lit(name).alias("id"))
     return shortest_routes(graph, one(from_id), one(to_id), max_hops)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalar import packed_timestamp
 from quarry.operators import graph as G
-from quarry.operators import relational as R
 from quarry.plans.flights import load, trip_graph
 from quarry.sources.tables import read_table
 
@@ -72,8 +71,7 @@ def route_bfs_multi_hop(spark: SparkSession, root: str, start: Column | None = N
         quiet, busy = _quiet_start_and_busy_goal(graph)
         start = F.col("iata") == F.lit(quiet) if start is None else start
         goal = F.col("iata") == F.lit(busy) if goal is None else goal
-    listed = R.referenced(airports, flights, "iata", ["origin", "destination"])
-    ids = lambda condition: listed.where(condition).select(F.col("iata").alias("id"))
+    ids = lambda condition: airports.where(condition).select(F.col("iata").alias("id"))
     return G.shortest_routes(graph, ids(start), ids(goal), max_hops)
 
 
