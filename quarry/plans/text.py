@@ -110,14 +110,19 @@ def sum_numeric_tokens(spark: SparkSession, root: str) -> DataFrame:
     return A.sum_numeric_tokens(_documents(spark, root), "text")
 
 
-def _terms(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.explode(split_whitespace("text")).alias("term"))
+def terms_by_document(documents: DataFrame) -> DataFrame:
+    """(doc_id, term) per occurrence, all terms of a document in one partition.
+
+    Terms can then be counted where they are split: only the texts, not one row per term,
+    pass through a shuffle.
+    """
+    return documents.repartition("doc_id").select("doc_id", F.explode(split_whitespace("text")).alias("term"))
 
 
 def tf_idf_terms(spark: SparkSession, root: str) -> DataFrame:
     """Term frequency times inverse document frequency of every term of every document."""
-    docs = _documents(spark, root).where(F.col("text").isNotNull())
-    return E.tf_idf(_terms(docs), "doc_id", "term", docs, store_counts=True)
+    docs = read_table(spark, root, "documents").select("doc_id", "text").where(F.col("text").isNotNull())
+    return E.tf_idf(terms_by_document(docs), "doc_id", "term", docs, store_counts=True)
 
 
 def hashed_term_counts(spark: SparkSession, root: str, num_features: int = NUM_FEATURES) -> DataFrame:

@@ -59,3 +59,11 @@ def test_dimension_join_is_broadcast(spark, root):
     plan = _plan(flights.enriched_trips(spark, root))
     joins = re.findall(r"^\(\d+\) (\w+Join)", plan, re.M)
     assert joins == ["BroadcastHashJoin", "BroadcastHashJoin"], joins
+
+
+def test_term_weights_shuffle_no_row_per_term_before_counting(spark, root):
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    counted = text.terms_by_document(documents).groupBy("doc_id", "term").count()
+    assert re.findall(r"hashpartitioning\((\w+)", _plan(counted)) == ["doc_id"]
+    weights = _plan(text.tf_idf_terms(spark, root))
+    assert "SortMergeJoin" not in weights
