@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quarry.models import recommender
 from quarry.models.recommender import recommend
 from quarry.plans import flight_files, recommendations
 from quarry.sources.files import read_exact, write_exact
@@ -67,3 +68,20 @@ def test_few_items_are_all_recommended_over_several_blocks(spark, monkeypatch):
     assert {(u, i) for u, _, i in whole} == {(u, i) for u in range(8) for i in range(5)} - set(rows)
     monkeypatch.setattr(recommender, "ITEM_BLOCK", 2)
     assert sorted(map(tuple, recommend(choices, "u", "i", offered, 10).select("user", "rank", "item").collect())) == whole
+
+
+def test_recommendations_take_long_ids_and_any_block_size(spark, monkeypatch):
+    # made-up choices: users of two tastes, with ids beyond 32 bits
+    far = 1 << 40
+    rows = [(far + u, far + 2 * i + u % 2) for u in range(40) for i in range(12) if (u * 7 + i * 5) % 4]
+    choices = spark.createDataFrame(rows, "user long, item long")
+    offered = choices.select("item").distinct()
+    whole = recommender.recommend(choices, "user", "item", offered, 3, rank=4, rounds=3).collect()
+    assert {r.user for r in whole} == {u for u, _ in rows}
+    assert not {(r.user, r.item) for r in whole} & set(rows)
+    monkeypatch.setattr(recommender, "ITEM_BLOCK", 9)
+    monkeypatch.setattr(recommender, "ITEM_STEP", 4)
+    parts = recommender.recommend(choices, "user", "item", offered, 3, rank=4, rounds=3).collect()
+    scores = {(r.user, r["rank"]): r.score for r in whole}
+    assert {(r.user, r["rank"]) for r in parts} == set(scores)
+    assert all(abs(scores[r.user, r["rank"]] - r.score) < 1e-4 for r in parts)
