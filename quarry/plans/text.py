@@ -134,7 +134,7 @@ def hashed_term_counts(spark: SparkSession, root: str, num_features: int = NUM_F
 
 def word_vectors(spark: SparkSession, root: str, size: int = 100, min_count: int = 5,
                  seed: int = 0) -> DataFrame:
-    """Word2Vec vectors of every word seen at least ``min_count`` times."""
+    """Vectors, learned from neighbouring words, of every word seen at least ``min_count`` times."""
     docs = _documents(spark, root).where(F.col("text").isNotNull()).select(
         split_whitespace("text").alias("tokens"))
     _, vectors = E.word_vectors(docs, "tokens", size, min_count, seed)

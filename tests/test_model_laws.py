@@ -1,8 +1,12 @@
 """Laws of the model-selection and embedding queries on the smallest tables."""
 
+import random
+
 import duckdb
+import numpy as np
 import pytest
 
+from quarry.operators.features import word_vectors
 from quarry.plans import pages as P
 from quarry.plans import text as T
 from tests.conftest import data_root
@@ -40,3 +44,15 @@ def test_word_vectors_vocabulary_matches_counts(spark, small):
         f"WHERE term <> '' GROUP BY term HAVING count(*) >= 5").fetchall()}
     assert {r.word for r in got} == want
     assert all(len(r.vector) == 100 for r in got)
+
+
+def test_words_that_occur_together_have_closer_vectors(spark):
+    # made-up texts on three topics, each with words of its own
+    rng = random.Random(1)
+    texts = [[f"{t}{rng.randrange(30)}" for _ in range(40)] for t in "abc" * 60] + [None, [], ["a1"]]
+    docs = spark.createDataFrame([(x,) for x in texts], "tokens array<string>")
+    vocabulary, vectors = word_vectors(docs, "tokens", 10, 5, 0)
+    found = {r.word: np.array(r.vector) / np.linalg.norm(r.vector) for r in vectors.collect()}
+    assert set(found) == {r.word for r in vocabulary.collect()} and len(found) == 90
+    pairs = [(v[0] == w[0], found[v] @ found[w]) for v in found for w in found if v < w]
+    assert np.mean([x for same, x in pairs if same]) > np.mean([x for same, x in pairs if not same]) + 0.5
