@@ -40,19 +40,19 @@ def test_flight_report_from_given_files_sets_bad_lines_aside(spark, root, tmp_pa
 def test_recommendations_are_new_films_and_hit_held_out_ratings(spark, duck, root, tmp_path):
     films = recommendations.movie_recommendations(spark, root, output=str(tmp_path / "out"))
     duck.register("recommended", films.toPandas())
-    duck.execute("""CREATE OR REPLACE TEMP TABLE events AS SELECT *, row_number() OVER (
+    duck.execute("""CREATE OR REPLACE TEMP TABLE rating_events AS SELECT *, row_number() OVER (
         PARTITION BY user_id ORDER BY epoch_s NULLS FIRST, movie_id, rating) > 10 AS training FROM movie_ratings""")
     one = lambda sql: duck.sql(sql).fetchall()[0][0]
-    users = one("SELECT count(DISTINCT user_id) FROM events WHERE training")
+    users = one("SELECT count(DISTINCT user_id) FROM rating_events WHERE training")
     assert one("SELECT count(*) FROM recommended") == 10 * users
-    assert one("SELECT count(*) FROM recommended r JOIN events e USING (user_id, movie_id) WHERE e.training") == 0
+    assert one("SELECT count(*) FROM recommended r JOIN rating_events e USING (user_id, movie_id) WHERE e.training") == 0
     assert one("SELECT count(*) FROM recommended WHERE movie_id NOT IN (SELECT movie_id FROM movie_titles)") == 0
-    hits = "SELECT count(*) FROM {} r WHERE EXISTS (SELECT 1 FROM events e WHERE NOT training AND e.user_id = r.user_id AND e.movie_id = r.movie_id)"
+    hits = "SELECT count(*) FROM {} r WHERE EXISTS (SELECT 1 FROM rating_events e WHERE NOT training AND e.user_id = r.user_id AND e.movie_id = r.movie_id)"
     duck.execute("""CREATE OR REPLACE TEMP TABLE popular AS SELECT user_id, movie_id FROM (
         SELECT u.user_id, p.movie_id, row_number() OVER (PARTITION BY u.user_id ORDER BY n DESC, p.movie_id) AS k
-        FROM (SELECT DISTINCT user_id FROM events WHERE training) u,
-             (SELECT movie_id, count(*) AS n FROM events WHERE training AND movie_id IN (SELECT movie_id FROM movie_titles) GROUP BY 1) p
-        WHERE NOT EXISTS (SELECT 1 FROM events e WHERE training AND e.user_id = u.user_id AND e.movie_id = p.movie_id)) WHERE k <= 10""")
+        FROM (SELECT DISTINCT user_id FROM rating_events WHERE training) u,
+             (SELECT movie_id, count(*) AS n FROM rating_events WHERE training AND movie_id IN (SELECT movie_id FROM movie_titles) GROUP BY 1) p
+        WHERE NOT EXISTS (SELECT 1 FROM rating_events e WHERE training AND e.user_id = u.user_id AND e.movie_id = p.movie_id)) WHERE k <= 10""")
     found = one(hits.format("recommended"))
     assert 2 * found >= one(hits.format("popular"))
     assert abs(spark.read.json(str(tmp_path / "out/hits")).first()[0] - found / (10 * users)) < 1e-9
