@@ -114,9 +114,11 @@ def terms_by_document(documents: DataFrame) -> DataFrame:
     """(doc_id, term) per occurrence, all terms of a document in one partition.
 
     Terms can then be counted where they are split: only the texts, not one row per term,
-    pass through a shuffle.
+    pass through a shuffle.  The number of partitions is given, as Spark merges others by the
+    size of their texts, and the many counts of a merged one spill to disk.
     """
-    return documents.repartition("doc_id").select("doc_id", F.explode(split_whitespace("text")).alias("term"))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return documents.repartition(partitions, "doc_id").select("doc_id", F.explode(split_whitespace("text")).alias("term"))
 
 
 def tf_idf_terms(spark: SparkSession, root: str) -> DataFrame:
