@@ -208,7 +208,11 @@ def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[s
 
 
 def _searching(shared: Broadcast):
-    """The search for one broadcast block of phrases, as a column function of a text."""
+    """The search for one broadcast block of phrases, as a column function of a text.
+
+    Declared nondeterministic, or else Spark repeats it for every filter on what it finds,
+    with one more Python process for each running task.
+    """
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     kind = pa.struct([("n_words", pa.int64()), ("spans", span), ("cuts", span), ("items", pa.list_(pa.string()))])
 
@@ -218,7 +222,7 @@ def _searching(shared: Broadcast):
             texts = as_bytes(batch)
             yield pa.array([f for a, b in in_parts(texts) for f in search_shard(texts[a:b], shared.value)], kind)
 
-    return searched
+    return searched.asNondeterministic()
 
 
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",

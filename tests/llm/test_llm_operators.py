@@ -152,6 +152,13 @@ def test_benchmark_search(spark):
         assert found.items == sorted(owners)
 
 
+def test_benchmark_text_is_searched_once_per_document(spark, tmp_path):
+    spark.createDataFrame([("q1", "one two three")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    cut = decontamination.cut_benchmark_text(spark, frame(spark, ["a one two three b", "One, two, three!", "four", None]), str(tmp_path))
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.doc_id, r.text) for r in cut.orderBy("doc_id").collect()] == [(0, "a \n b"), (2, "four"), (3, None)]
+
+
 def test_repeated_spans(spark):
     rng = random.Random(5)
     shared, text = prose(rng, 120), prose(rng, 200)
